@@ -22,6 +22,7 @@ from airlayer.sources.landing import (
     records_of,
 )
 from airlayer.sources.raw import read_raw
+from airlayer.streaming.quarantine import quarantine_lines
 
 # A late file landed at least this many seconds after its poll stamp.
 LATE_FILE_SECONDS = 3600
@@ -179,26 +180,7 @@ def _header_dimension(lines: DataFrame) -> DataFrame:
 
 def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Malformed archive lines with the reason: wrong cell count or bad From Date."""
-    lines = read_raw(spark, folder).archive
-    headers = _header_dimension(lines).select(
-        "file_path",
-        F.size("names").alias("width"),
-        F.array_position("names", F.lit(FROM_DATE)).cast("int").alias("from_pos"),
-    )
-    body = lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select(
-        "file_path", "line_no", "line", split_cells("line").alias("cells")
-    )
-    joined = join_dimension(body, headers, "file_path")
-    time_cell = F.when(F.col("from_pos") > 0, F.try_element_at("cells", F.col("from_pos")))
-    valid_time = time_cell.rlike(format_regex(ARCHIVE_TIME_FORMAT)) & F.try_to_timestamp(
-        time_cell, F.lit(ARCHIVE_TIME_FORMAT)
-    ).isNotNull()
-    reason = F.when(F.size("cells") != F.col("width"), F.lit("cell_count")).when(
-        ~F.coalesce(valid_time, F.lit(False)), F.lit("bad_time")
-    )
-    return joined.select("file_path", "line_no", "line", reason.alias("reason")).filter(
-        F.col("reason").isNotNull()
-    )
+    return quarantine_lines(read_raw(spark, folder).archive)
 
 
 def _lines_per_file(lines: DataFrame) -> DataFrame:
