@@ -265,3 +265,329 @@ SELECT state, pollutant_id, CAST(year(observation_time) AS INTEGER) AS year,
        count(DISTINCT station) AS station_count
 FROM ({HARMONIZED_SQL}) WHERE observation_time IS NOT NULL AND pollutant_avg IS NOT NULL GROUP BY ALL
 """
+
+_IS_OBJECT = (
+    "(regexp_matches(content, '^[ \\t\\r\\n]*\\{') AND json_valid(content) "
+    "AND json_type(content) = 'OBJECT')"
+)
+
+CORRUPT_LANDING_FILES_SQL = f"""
+SELECT path, modification_time, length FROM landing_files
+WHERE NOT coalesce(CASE WHEN json_valid(content) THEN {_IS_OBJECT} ELSE false END, false)
+"""
+
+SKIP_EMPTY_PAYLOADS_SQL = f"""
+SELECT path, CAST(json_array_length(content, '$.records') AS INTEGER) AS record_count
+FROM ({FIRST_DOCUMENTS_SQL})
+WHERE json_type(content, '$.records') = 'ARRAY' AND json_array_length(content, '$.records') > 0
+"""
+
+LANDING_PARTITION_KEYS_SQL = """
+SELECT path, modification_time, strftime(modification_time, '%Y') AS year,
+       strftime(modification_time, '%m') AS month, strftime(modification_time, '%d') AS day,
+       strftime(modification_time, '%Y%m%d_%H%M%S') AS file_stamp
+FROM landing_files
+"""
+
+FILE_INVENTORY_SQL = """
+SELECT regexp_extract(path, 'year=([^/]*)', 1) AS year, regexp_extract(path, 'month=([^/]*)', 1) AS month,
+       regexp_extract(path, 'day=([^/]*)', 1) AS day, count(*) AS file_count, sum(length) AS total_bytes
+FROM (SELECT path, arg_max(length, modification_time) AS length FROM landing_files GROUP BY path)
+GROUP BY ALL
+"""
+
+LATEST_INGESTS_SQL = """
+WITH firsts AS (
+  SELECT path, modification_time, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time) AS v FROM landing_files
+  ) WHERE v = 1
+), top AS (
+  SELECT * FROM firsts ORDER BY modification_time DESC, path ASC LIMIT 5
+), parsed AS (
+  SELECT path, modification_time,
+         CASE WHEN json_valid(content) AND regexp_matches(content, '^[ \\t\\r\\n]*\\{')
+              AND json_type(content) = 'OBJECT' THEN content END AS doc
+  FROM top
+)
+SELECT CAST(row_number() OVER (ORDER BY modification_time DESC, path ASC) AS INTEGER) AS rank,
+       modification_time AS landed_at, path AS source_file,
+       json_extract_string(doc, '$.title') AS title,
+       TRY_CAST(json_extract(doc, '$.total') AS BIGINT) AS total,
+       TRY_CAST(json_extract(doc, '$.count') AS BIGINT) AS count,
+       CASE WHEN json_type(doc, '$.records') = 'ARRAY'
+            THEN CAST(json_array_length(doc, '$.records') AS INTEGER) END AS record_count
+FROM parsed
+"""
+
+LANDING_DELAY_DAILY_SQL = f"""
+WITH files AS (
+  SELECT path, min(modification_time) AS landed_at FROM landing_files GROUP BY path
+), polled AS (
+  SELECT landed_at,
+         try_strptime(regexp_extract(regexp_extract(path, '([^/]*)$', 1), 'aq_feed_([0-9]{{8}}_[0-9]{{6}})', 1),
+                      '%Y%m%d_%H%M%S') AS poll_time
+  FROM files
+), d AS (
+  SELECT poll_time, epoch_us(landed_at - poll_time) / 1e6 AS delay FROM polled
+)
+SELECT CAST(poll_time AS DATE) AS poll_date, count(*) AS file_count,
+       {round2('avg(delay)')} AS mean_delay_seconds, CAST(max(delay) AS BIGINT) AS max_delay_seconds,
+       count(*) FILTER (WHERE delay >= 3600) AS late_files
+FROM d GROUP BY ALL
+"""
+
+ARCHIVE_QUARANTINE_SQL = """
+WITH headers AS (
+  SELECT file_path, list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS names
+  FROM archive_lines WHERE line_no = 0
+), body AS (
+  SELECT a.file_path, a.line_no, a.line, string_split(a.line, ',') AS cells, h.names
+  FROM archive_lines a JOIN headers h USING (file_path)
+  WHERE a.line_no >= 1 AND a.line <> ''
+), judged AS (
+  SELECT file_path, line_no, line,
+    CASE WHEN len(cells) <> len(names) THEN 'cell_count'
+         WHEN NOT coalesce(regexp_full_match(cells[list_position(names, 'From Date')],
+                  '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                  AND try_strptime(cells[list_position(names, 'From Date')], '%Y-%m-%d %H:%M:%S') IS NOT NULL, false)
+         THEN 'bad_time' END AS reason
+  FROM body
+)
+SELECT * FROM judged WHERE reason IS NOT NULL
+"""
+
+ARCHIVE_HEADER_CATALOG_SQL = """
+WITH h AS (SELECT file_path, line AS header FROM archive_lines WHERE line_no = 0),
+     n AS (SELECT file_path, count(*) FILTER (WHERE line_no >= 1) AS line_count FROM archive_lines GROUP BY file_path)
+SELECT header, CAST(len(string_split(header, ',')) AS INTEGER) AS column_count,
+       count(DISTINCT file_path) AS file_count, sum(line_count) AS line_count
+FROM h JOIN n USING (file_path) GROUP BY header
+"""
+
+_FILE_KEY = "regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\\.csv', '', 'g')"
+
+UNMATCHED_ARCHIVE_FILES_SQL = f"""
+SELECT file_path, {_FILE_KEY} AS file_key, count(*) FILTER (WHERE line_no >= 1) AS line_count
+FROM archive_lines GROUP BY file_path
+HAVING {_FILE_KEY} NOT IN (SELECT file_name FROM station_registry WHERE file_name IS NOT NULL)
+"""
+
+STATIONS_WITHOUT_READINGS_SQL = f"""
+SELECT file_name, count(*) AS listing_count FROM station_registry
+WHERE file_name NOT IN (SELECT DISTINCT {_FILE_KEY} FROM archive_lines)
+GROUP BY file_name
+"""
+
+DUPLICATE_STATION_KEYS_SQL = """
+SELECT file_name, count(*) AS listing_count,
+       count(DISTINCT (state, city, station_location)) AS variant_count
+FROM station_registry GROUP BY file_name HAVING count(*) > 1
+"""
+
+ARCHIVE_COVERAGE_SQL = f"""
+WITH headers AS (
+  SELECT file_path, list_transform(string_split(line, ','), lambda x: trim(x, ' ')) AS names
+  FROM archive_lines WHERE line_no = 0
+), cells AS (
+  SELECT a.file_path, string_split(a.line, ',')[list_position(h.names, 'From Date')] AS c
+  FROM archive_lines a JOIN headers h USING (file_path) WHERE a.line_no >= 1
+), timed AS (
+  SELECT {_FILE_KEY} AS file_key, try_strptime(c, '%Y-%m-%d %H:%M:%S') AS t FROM cells
+  WHERE regexp_full_match(c, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+), stats AS (
+  SELECT file_key, count(*) AS line_count, min(t) AS first_time, max(t) AS last_time,
+         count(DISTINCT t) AS hour_count
+  FROM timed WHERE t IS NOT NULL GROUP BY file_key
+), files AS (
+  SELECT {_FILE_KEY} AS file_key, count(DISTINCT file_path) AS file_count FROM archive_lines GROUP BY 1
+)
+SELECT file_key, file_count, coalesce(line_count, 0) AS line_count, first_time, last_time,
+       coalesce(hour_count, 0) AS hour_count, coalesce(line_count, 0) - coalesce(hour_count, 0) AS repeated_hours
+FROM files LEFT JOIN stats USING (file_key)
+"""
+
+_LIVE = f"({SILVER_LIVE_SQL})"
+_LIVE_LANDED = f"(SELECT * FROM ({LIVE_READINGS_SQL}) WHERE station IS NOT NULL AND pollutant_id IS NOT NULL)"
+
+DUPLICATE_READINGS_REPORT_SQL = f"""
+SELECT state, city, station, pollutant_id, observation_time, count(*) AS copies,
+       count(DISTINCT pollutant_avg) AS value_count, count(DISTINCT source_file) AS file_count
+FROM {_LIVE} GROUP BY ALL HAVING count(*) > 1
+"""
+
+DEDUPLICATED_LIVE_READINGS_SQL = f"""
+SELECT state, city, station, pollutant_id, observation_time, latitude, longitude, pollutant_min,
+       pollutant_max, pollutant_avg, source_file, copies
+FROM (
+  SELECT *, count(*) OVER k AS copies,
+         row_number() OVER (k ORDER BY landed_at DESC, source_file DESC,
+             CASE WHEN isnan(pollutant_avg) THEN 1 ELSE 0 END DESC NULLS LAST,
+             pollutant_avg DESC NULLS LAST, latitude DESC NULLS LAST, longitude DESC NULLS LAST,
+             pollutant_min DESC NULLS LAST, pollutant_max DESC NULLS LAST) AS r
+  FROM {_LIVE_LANDED}
+  WINDOW k AS (PARTITION BY state, city, station, pollutant_id, observation_time)
+) WHERE r = 1
+"""
+
+LATE_READINGS_REPORT_SQL = f"""
+SELECT * FROM (
+  SELECT source_file, state, city, station, pollutant_id, observation_time,
+         try_strptime(regexp_extract(regexp_extract(source_file, '([^/]*)$', 1),
+                      'aq_feed_([0-9]{{8}}_[0-9]{{6}})', 1), '%Y%m%d_%H%M%S') AS poll_time,
+         epoch_us(poll_time - observation_time) / 3600e6 AS lateness_hours
+  FROM {_LIVE} WHERE observation_time IS NOT NULL
+) WHERE lateness_hours >= 3
+"""
+
+LATEST_STATION_READINGS_SQL = f"""
+SELECT state, city, station, pollutant_id, latest_time, {round2('pollutant_avg')} AS latest_avg, reading_count
+FROM (
+  SELECT *, max(observation_time) OVER k AS latest_time, count(*) OVER k AS reading_count,
+         row_number() OVER (k ORDER BY observation_time DESC,
+             CASE WHEN isnan(pollutant_avg) THEN 1 ELSE 0 END DESC, pollutant_avg DESC NULLS LAST) AS r
+  FROM {_LIVE} WHERE observation_time IS NOT NULL
+  WINDOW k AS (PARTITION BY state, city, station, pollutant_id)
+) WHERE r = 1
+"""
+
+STATION_DATA_FRESHNESS_SQL = f"""
+WITH s AS (
+  SELECT state, city, station, max(observation_time) AS last_observation, max(landed_at) AS last_landed,
+         count(*) AS reading_count
+  FROM {_LIVE_LANDED} GROUP BY ALL
+)
+SELECT state, city, station, last_observation, last_landed,
+       epoch_us((SELECT max(last_landed) FROM s) - last_landed) / 3600e6 AS stale_hours, reading_count
+FROM s
+"""
+
+ALERT_EPISODES_SQL = f"""
+WITH hours AS (
+  SELECT state, city, station, pollutant_id, observation_time AS t, max(pollutant_avg) AS peak
+  FROM {_LIVE}
+  WHERE observation_time IS NOT NULL AND pollutant_avg > 80 AND NOT isnan(pollutant_avg)
+  GROUP BY ALL
+), flagged AS (
+  SELECT *, CASE WHEN lag(t) OVER w IS NULL OR t - lag(t) OVER w > INTERVAL 3 HOUR THEN 1 ELSE 0 END AS s
+  FROM hours WINDOW w AS (PARTITION BY state, city, station, pollutant_id ORDER BY t)
+), numbered AS (
+  SELECT *, sum(s) OVER (PARTITION BY state, city, station, pollutant_id ORDER BY t
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS e
+  FROM flagged
+)
+SELECT state, city, station, pollutant_id, min(t) AS episode_start, max(t) AS episode_end,
+       count(*) AS alert_hours, {round2('max(peak)')} AS peak_avg
+FROM numbered GROUP BY state, city, station, pollutant_id, e
+"""
+
+HOURLY_SERIES_SQL = f"""
+SELECT state, city, station, pollutant_id, observation_time AS t, avg(pollutant_avg) AS v
+FROM ({SILVER_ARCHIVE_SQL})
+WHERE observation_time IS NOT NULL AND NOT isnan(pollutant_avg)
+GROUP BY ALL
+"""
+
+HOURLY_GAP_REPORT_SQL = f"""
+SELECT state, city, station, pollutant_id, t + INTERVAL 1 HOUR AS gap_start, t1 - INTERVAL 1 HOUR AS gap_end,
+       CAST(epoch_us(t1 - t) / 3600e6 - 1 AS BIGINT) AS missing_hours
+FROM (
+  SELECT *, lead(t) OVER (PARTITION BY state, city, station, pollutant_id ORDER BY t) AS t1
+  FROM ({HOURLY_SERIES_SQL})
+) WHERE t1 IS NOT NULL AND t1 - t > INTERVAL 1 HOUR
+"""
+
+ROLLING_24H_AVERAGE_SQL = f"""
+SELECT state, city, station, pollutant_id, t AS observation_time,
+       avg(v) OVER w AS rolling_avg, CAST(count(v) OVER w AS INTEGER) AS hour_count
+FROM ({HOURLY_SERIES_SQL})
+WINDOW w AS (PARTITION BY state, city, station, pollutant_id ORDER BY t
+             RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW)
+"""
+
+HOURLY_INTERPOLATION_SQL = f"""
+WITH s AS (
+  SELECT *, lead(t) OVER w AS t1, lead(v) OVER w AS v1
+  FROM ({HOURLY_SERIES_SQL}) WINDOW w AS (PARTITION BY state, city, station, pollutant_id ORDER BY t)
+)
+SELECT state, city, station, pollutant_id, t AS observation_time, v AS value, false AS is_filled FROM s
+UNION ALL
+SELECT state, city, station, pollutant_id, h AS observation_time,
+       v + (v1 - v) * (epoch_us(h - t) / epoch_us(t1 - t)) AS value, true AS is_filled
+FROM (
+  SELECT *, unnest(generate_series(t + INTERVAL 1 HOUR, t1 - INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS h
+  FROM s WHERE t1 IS NOT NULL AND t1 - t > INTERVAL 1 HOUR AND t1 - t <= INTERVAL 6 HOUR
+) WHERE h < t1
+"""
+
+POLLUTANT_CORRELATION_SQL = f"""
+WITH s AS ({HOURLY_SERIES_SQL})
+SELECT a.state, a.city, a.pollutant_id AS pollutant_a, b.pollutant_id AS pollutant_b,
+       count(*) AS pair_count,
+       CASE WHEN var_pop(a.v) > 0 AND var_pop(b.v) > 0 THEN corr(a.v, b.v) END AS correlation
+FROM s a JOIN s b ON a.state IS NOT DISTINCT FROM b.state AND a.city IS NOT DISTINCT FROM b.city
+                 AND a.station IS NOT DISTINCT FROM b.station AND a.t = b.t
+                 AND a.pollutant_id < b.pollutant_id
+GROUP BY ALL HAVING count(*) >= 30
+"""
+
+GEOGRAPHY_DIMENSION_SQL = f"""
+SELECT state, city, station, latitude, longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY state, city, station
+         ORDER BY observation_time DESC NULLS LAST,
+                  CASE WHEN isnan(latitude) THEN 1 ELSE 0 END DESC, latitude DESC,
+                  CASE WHEN isnan(longitude) THEN 1 ELSE 0 END DESC, longitude DESC) AS r
+  FROM {_LIVE} WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+) WHERE r = 1
+"""
+
+_BACKFILLED = f"""
+SELECT f.country, f.state, f.city, f.station,
+       CASE WHEN (f.latitude IS NULL OR f.longitude IS NULL) AND g.station IS NOT NULL THEN g.latitude ELSE f.latitude END AS latitude,
+       CASE WHEN (f.latitude IS NULL OR f.longitude IS NULL) AND g.station IS NOT NULL THEN g.longitude ELSE f.longitude END AS longitude,
+       f.observation_time, f.pollutant_id, f.pollutant_min, f.pollutant_max, f.pollutant_avg, f.source_file
+FROM ({UNIFIED_SQL}) f LEFT JOIN ({GEOGRAPHY_DIMENSION_SQL}) g
+  ON f.state = g.state AND f.city = g.city AND f.station = g.station
+"""
+
+BACKFILL_COORDINATES_SQL = _BACKFILLED
+
+STATION_DAILY_BACKFILLED_SQL = f"""
+SELECT state, city, station, latitude, longitude, pollutant_id, CAST(observation_time AS DATE) AS date,
+       {round2('avg(pollutant_avg)')} AS daily_avg, {round2('max(pollutant_avg)')} AS daily_max
+FROM ({_BACKFILLED}) GROUP BY ALL
+"""
+
+POLLUTANT_MIX_SQL = f"""
+SELECT pollutant_id, {round2('m')} AS mean_level,
+       CASE WHEN m IS NOT NULL THEN {round2('100.0 * m / sum(m) OVER ()')} END AS share_pct
+FROM (SELECT pollutant_id, avg(pollutant_avg) AS m FROM ({UNIFIED_SQL}) GROUP BY pollutant_id)
+"""
+
+POLLUTANT_MIX_BY_STATE_SQL = f"""
+SELECT state, pollutant_id, {round2('m')} AS mean_level,
+       CASE WHEN m IS NOT NULL THEN {round2('100.0 * m / sum(m) OVER (PARTITION BY state)')} END AS share_pct
+FROM (SELECT state, pollutant_id, avg(pollutant_avg) AS m FROM ({UNIFIED_SQL}) GROUP BY ALL)
+"""
+
+STATE_RANKING_RECENT_SQL = f"""
+WITH l AS {_LIVE}, recent AS (
+  SELECT * FROM l WHERE observation_time > (SELECT max(observation_time) FROM l) - INTERVAL 7 DAY
+                    AND observation_time <= (SELECT max(observation_time) FROM l)
+)
+SELECT CAST(row_number() OVER (ORDER BY state_avg DESC NULLS LAST, state ASC NULLS LAST) AS INTEGER) AS rank,
+       state, state_avg
+FROM (SELECT state, {round2('avg(pollutant_avg)')} AS state_avg FROM recent GROUP BY state)
+"""
+
+STATION_DIMENSION_SQL = """
+SELECT file_name, state, city, station_location, landed_at, version_count FROM (
+  SELECT *, count(*) OVER (PARTITION BY file_name) AS version_count,
+         row_number() OVER (PARTITION BY file_name ORDER BY landed_at DESC, source_file DESC NULLS LAST,
+                            state DESC NULLS LAST, city DESC NULLS LAST, station_location DESC NULLS LAST) AS r
+  FROM station_registry
+) WHERE r = 1
+"""
+
+BRONZE_STATION_INGEST_SQL = """
+SELECT file_name, state, city, station_location, source_file FROM station_registry
+"""

@@ -37,9 +37,53 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.001"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("plan,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_plan_matches_reference_sql(spark, scale, plan, sql):
     folder = scale_dir(scale)
     df = plan(spark, folder)
     assert_same_rows(df, duck(folder), sql, ignore=CLOCKS)
+
+
+from airlayer.plans import audits, readings, series  # noqa: E402
+
+MORE_CASES = [
+    (audits.corrupt_landing_files, ref.CORRUPT_LANDING_FILES_SQL),
+    (audits.skip_empty_payloads, ref.SKIP_EMPTY_PAYLOADS_SQL),
+    (audits.landing_partition_keys, ref.LANDING_PARTITION_KEYS_SQL),
+    (audits.file_inventory, ref.FILE_INVENTORY_SQL),
+    (audits.latest_ingests, ref.LATEST_INGESTS_SQL),
+    (audits.landing_delay_daily, ref.LANDING_DELAY_DAILY_SQL),
+    (audits.archive_quarantine, ref.ARCHIVE_QUARANTINE_SQL),
+    (audits.archive_header_catalog, ref.ARCHIVE_HEADER_CATALOG_SQL),
+    (audits.unmatched_archive_files, ref.UNMATCHED_ARCHIVE_FILES_SQL),
+    (audits.stations_without_readings, ref.STATIONS_WITHOUT_READINGS_SQL),
+    (audits.duplicate_station_keys, ref.DUPLICATE_STATION_KEYS_SQL),
+    (audits.archive_coverage, ref.ARCHIVE_COVERAGE_SQL),
+    (audits.station_dimension_current, ref.STATION_DIMENSION_SQL),
+    (audits.bronze_station_rows, ref.BRONZE_STATION_INGEST_SQL),
+    (readings.duplicate_readings_report, ref.DUPLICATE_READINGS_REPORT_SQL),
+    (readings.deduplicated_live_readings, ref.DEDUPLICATED_LIVE_READINGS_SQL),
+    (readings.late_readings_report, ref.LATE_READINGS_REPORT_SQL),
+    (readings.latest_station_readings, ref.LATEST_STATION_READINGS_SQL),
+    (readings.station_data_freshness, ref.STATION_DATA_FRESHNESS_SQL),
+    (readings.alert_episodes, ref.ALERT_EPISODES_SQL),
+    (series.hourly_gap_report, ref.HOURLY_GAP_REPORT_SQL),
+    (series.rolling_24h_average, ref.ROLLING_24H_AVERAGE_SQL),
+    (series.hourly_interpolation, ref.HOURLY_INTERPOLATION_SQL),
+    (series.pollutant_correlation, ref.POLLUTANT_CORRELATION_SQL),
+    (gold.geography_dimension, ref.GEOGRAPHY_DIMENSION_SQL),
+    (gold.backfill_coordinates, ref.BACKFILL_COORDINATES_SQL),
+    (gold.station_daily_backfilled, ref.STATION_DAILY_BACKFILLED_SQL),
+    (gold.pollutant_mix, ref.POLLUTANT_MIX_SQL),
+    (gold.pollutant_mix_by_state, ref.POLLUTANT_MIX_BY_STATE_SQL),
+    (gold.state_ranking_recent, ref.STATE_RANKING_RECENT_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("plan,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_plans_match_reference_sql(spark, scale, plan, sql):
+    folder = scale_dir(scale)
+    df = plan(spark, folder)
+    assert_same_rows(df, duck(folder), sql, ignore=CLOCKS)
