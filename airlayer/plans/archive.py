@@ -17,6 +17,7 @@ from airlayer.functions.numbers import parse_measure
 from airlayer.functions.paths import file_key
 from airlayer.functions.times import ARCHIVE_TIME_FORMAT, parse_time
 from airlayer.operators.joins import join_dimension
+from airlayer.operators.partitioning import spread
 from airlayer.operators.reshape import drop_missing, to_tall
 from airlayer.sources.archive import (
     FROM_DATE,
@@ -99,7 +100,8 @@ def cell_at(cells: Column, positions: Column, i: int) -> Column:
 
 def joined_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Data lines with their file's header names and station details."""
-    body = data_lines(lines).select("file_path", split_cells("line").alias("cells"))
+    body = spread(data_lines(lines).select("file_path", "line_no", "line"), "file_path", "line_no")
+    body = body.select("file_path", split_cells("line").alias("cells"))
     return join_dimension(body, files, "file_path")
 
 

@@ -13,6 +13,7 @@ from airlayer.functions.numbers import round_half_up
 from airlayer.functions.paths import file_key, landing_keys, partition_value, poll_time_from_name
 from airlayer.functions.times import ARCHIVE_TIME_FORMAT, format_regex
 from airlayer.operators.joins import join_dimension, sized_broadcast
+from airlayer.operators.partitioning import spread
 from airlayer.sources.archive import FROM_DATE, archive_headers, header_names, split_cells
 from airlayer.sources.landing import (
     field,
@@ -242,7 +243,8 @@ def archive_coverage(spark: SparkSession, folder: str) -> DataFrame:
     headers = _header_dimension(lines).select(
         "file_path", F.array_position("names", F.lit(FROM_DATE)).cast("int").alias("from_pos")
     )
-    body = lines.filter(F.col("line_no") >= 1).select("file_path", split_cells("line").alias("cells"))
+    body = spread(lines.filter(F.col("line_no") >= 1).select("file_path", "line_no", "line"), "file_path", "line_no")
+    body = body.select("file_path", split_cells("line").alias("cells"))
     joined = join_dimension(body, headers, "file_path")
     cell = F.when(F.col("from_pos") > 0, F.try_element_at("cells", F.col("from_pos")))
     t = F.when(cell.rlike(format_regex(ARCHIVE_TIME_FORMAT)), F.try_to_timestamp(cell, F.lit(ARCHIVE_TIME_FORMAT)))
@@ -326,3 +328,35 @@ def station_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return lf.join(sized_broadcast(rf), cond).filter(~same).select(
         "live_state", "live_city", "live_station", "registry_state", "registry_city", "registry_station"
     )
+
+
+def table_profile(df: DataFrame, name: str) -> DataFrame:
+    """Columns of a stored Parquet table and its files, rows and bytes.
+
+    Reads only the hidden file metadata column, so no data column is decoded.
+    """
+    per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("file_size").alias("bytes")
+    )
+    return per_file.agg(
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("rows").alias("row_count"),
+        F.sum("bytes").alias("total_bytes"),
+    ).select(
+        F.lit(name).alias("table_name"),
+        F.lit(len(df.columns)).alias("column_count"),
+        F.array(*[F.lit(f"{f.name} {f.dataType.simpleString()}") for f in df.schema.fields]).alias("columns"),
+        F.coalesce("file_count", F.lit(0).cast("bigint")).alias("file_count"),
+        F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
+        F.coalesce("total_bytes", F.lit(0).cast("bigint")).alias("total_bytes"),
+    )
+
+
+def raw_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiles of the three raw input tables stored under ``folder``."""
+    raw = read_raw(spark, folder)
+    return (
+        table_profile(raw.landing, "landing_files")
+        .unionByName(table_profile(raw.archive, "archive_lines"))
+        .unionByName(table_profile(raw.registry, "station_registry"))
+    )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airlayer.functions.times import ARCHIVE_TIME_FORMAT, format_regex
 from airlayer.operators.joins import join_dimension
+from airlayer.operators.partitioning import spread
 from airlayer.sources.archive import FROM_DATE, archive_headers, header_names, split_cells
 
 
@@ -20,9 +21,11 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
         F.size(header_names("header")).alias("width"),
         F.array_position(header_names("header"), F.lit(FROM_DATE)).cast("int").alias("from_pos"),
     )
-    body = lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select(
-        "file_path", "line_no", "line", split_cells("line").alias("cells")
-    )
+    body = spread(
+        lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select("file_path", "line_no", "line"),
+        "file_path",
+        "line_no",
+    ).withColumn("cells", split_cells("line"))
     joined = join_dimension(body, headers, "file_path")
     cell = F.when(F.col("from_pos") > 0, F.try_element_at("cells", F.col("from_pos")))
     valid_time = cell.rlike(format_regex(ARCHIVE_TIME_FORMAT)) & F.try_to_timestamp(
