@@ -74,8 +74,16 @@ def refresh_bronze_archive(spark: SparkSession, arrivals: DataFrame, store: Laye
     run_until_caught_up(writer, store.checkpoint(BRONZE_ARCHIVE))
 
 
-def silver_archive_batch(spark: SparkSession, store: LayerStore, measures=SILVER_MEASURES):
-    """foreachBatch body: quarantine, as-of station join, unpivot."""
+def silver_archive_batch(
+    spark: SparkSession, store: LayerStore, as_of: bool = False, measures=SILVER_MEASURES
+):
+    """foreachBatch body: quarantine, station join, unpivot.
+
+    The join sees every station row ingested so far, like a stream-static
+    join.  With ``as_of`` it further keeps only station rows that had landed
+    by the time the file landed, so runs of any size give the result of
+    processing every arrival in landing order.
+    """
     target, quarantine = store.table(SILVER_ARCHIVE), store.table(ARCHIVE_QUARANTINE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -93,7 +101,7 @@ def silver_archive_batch(spark: SparkSession, store: LayerStore, measures=SILVER
             stations = read_table(spark, store.table(BRONZE_STATIONS))
             if stations is None:
                 return
-            dim = with_positions(file_dimension(headers, stations, as_of=True), (FROM_DATE, *measures))
+            dim = with_positions(file_dimension(headers, stations, as_of=as_of), (FROM_DATE, *measures))
             wide = wide_readings(joined_lines(body, dim), measures)
             tall = to_tall(wide, ["state", "city", "station", "observation_time"], list(measures))
             silver = drop_missing(tall).withColumn("silver_processed_at", F.current_timestamp())
@@ -104,22 +112,22 @@ def silver_archive_batch(spark: SparkSession, store: LayerStore, measures=SILVER
     return run
 
 
-def refresh_silver_archive(spark: SparkSession, store: LayerStore) -> None:
+def refresh_silver_archive(spark: SparkSession, store: LayerStore, as_of: bool = False) -> None:
     bronze = read_table(spark, store.table(BRONZE_ARCHIVE))
     if bronze is None:
         return
     stream = spark.readStream.schema(bronze.schema).parquet(store.table(BRONZE_ARCHIVE))
-    writer = stream.writeStream.foreachBatch(silver_archive_batch(spark, store))
+    writer = stream.writeStream.foreachBatch(silver_archive_batch(spark, store, as_of))
     run_until_caught_up(writer, store.checkpoint(SILVER_ARCHIVE))
 
 
 def refresh_archive(
-    spark: SparkSession, lines: DataFrame, registry: DataFrame, store: LayerStore
+    spark: SparkSession, lines: DataFrame, registry: DataFrame, store: LayerStore, as_of: bool = True
 ) -> None:
-    """One run: stations, then archive lines, then silver."""
+    """One run: stations, then archive lines, then silver (landing-time join)."""
     refresh_bronze_stations(spark, registry, store)
     refresh_bronze_archive(spark, lines, store)
-    refresh_silver_archive(spark, store)
+    refresh_silver_archive(spark, store, as_of)
 
 
 def silver_archive_table(spark: SparkSession, store: LayerStore) -> DataFrame:
