@@ -144,3 +144,32 @@ def alert_episodes(
         F.count(F.lit(1)).alias("alert_hours"),
         round_half_up(F.max("peak")).alias("peak_avg"),
     ).drop("_episode")
+
+
+def first_arrivals(live: DataFrame) -> DataFrame:
+    """One row per reading from its first copy to arrive.
+
+    Arrival order is (landed_at, source_file, record_pos); ``live`` carries
+    those columns.  The batch counterpart of the first-arrival stream.
+    """
+    first = F.min(
+        F.struct(
+            "landed_at",
+            "source_file",
+            "record_pos",
+            "latitude",
+            "longitude",
+            "pollutant_min",
+            "pollutant_max",
+            "pollutant_avg",
+        )
+    )
+    return live.groupBy(*READING_KEY).agg(first.alias("_f")).select(
+        *READING_KEY,
+        *[F.col(f"_f.{c}").alias(c) for c in ("latitude", "longitude", "pollutant_min", "pollutant_max", "pollutant_avg")],
+        F.col("_f.source_file").alias("source_file"),
+    )
+
+
+def first_arrival_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return first_arrivals(silver_live_with_landing(spark, folder))

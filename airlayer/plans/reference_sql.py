@@ -591,3 +591,42 @@ SELECT file_name, state, city, station_location, landed_at, version_count FROM (
 BRONZE_STATION_INGEST_SQL = """
 SELECT file_name, state, city, station_location, source_file FROM station_registry
 """
+
+LIVE_SCHEMA_EVOLUTION_SQL = f"""
+WITH docs AS ({FIRST_DOCUMENTS_SQL}),
+top_fields AS (
+  SELECT path, modification_time, k AS field_path,
+         json_type(json_extract(content, '$."' || k || '"')) AS t
+  FROM docs, unnest(json_keys(content)) u(k)
+),
+recs AS (
+  SELECT path, modification_time, unnest(CAST(json_extract(content, '$.records') AS JSON[])) AS r
+  FROM docs WHERE json_type(content, '$.records') = 'ARRAY'
+),
+record_fields AS (
+  SELECT path, modification_time, 'records.' || k AS field_path,
+         json_type(json_extract(r, '$."' || k || '"')) AS t
+  FROM recs, unnest(json_keys(r)) u(k) WHERE json_type(r) = 'OBJECT'
+),
+typed AS (
+  SELECT *, CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'
+                   WHEN 'OBJECT' THEN 'object' WHEN 'NULL' THEN NULL ELSE 'number' END AS jt
+  FROM (SELECT * FROM top_fields UNION ALL SELECT * FROM record_fields)
+)
+SELECT field_path, min(modification_time) AS first_seen, count(DISTINCT path) AS doc_count,
+       coalesce(list_sort(list_distinct(list(jt) FILTER (WHERE jt IS NOT NULL))), []) AS json_types
+FROM typed GROUP BY field_path
+"""
+
+STATION_NAME_MISMATCHES_SQL = f"""
+WITH l AS (SELECT DISTINCT state, city, station FROM {_LIVE}),
+r AS (SELECT DISTINCT state, city, station_location AS station FROM station_registry)
+SELECT l.state AS live_state, l.city AS live_city, l.station AS live_station,
+       r.state AS registry_state, r.city AS registry_city, r.station AS registry_station
+FROM l JOIN r
+  ON lower(regexp_replace(l.state, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(r.state, '^\\s+|\\s+$', '', 'g'))
+ AND lower(regexp_replace(l.city, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(r.city, '^\\s+|\\s+$', '', 'g'))
+ AND lower(regexp_replace(l.station, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(r.station, '^\\s+|\\s+$', '', 'g'))
+WHERE NOT (l.state IS NOT DISTINCT FROM r.state AND l.city IS NOT DISTINCT FROM r.city
+           AND l.station IS NOT DISTINCT FROM r.station)
+"""

@@ -78,6 +78,8 @@ MORE_CASES = [
     (gold.pollutant_mix, ref.POLLUTANT_MIX_SQL),
     (gold.pollutant_mix_by_state, ref.POLLUTANT_MIX_BY_STATE_SQL),
     (gold.state_ranking_recent, ref.STATE_RANKING_RECENT_SQL),
+    (audits.live_schema_evolution, ref.LIVE_SCHEMA_EVOLUTION_SQL),
+    (audits.station_name_mismatches, ref.STATION_NAME_MISMATCHES_SQL),
 ]
 
 
