@@ -56,6 +56,28 @@ def bronze_stations(registry: DataFrame) -> DataFrame:
     )
 
 
+def bronze_archive_lines(lines: DataFrame) -> DataFrame:
+    """Bronze archive rows: every landed line as written, with its file name."""
+    from airlayer.functions.paths import base_name
+
+    return lines.select(
+        "file_path",
+        base_name("file_path").alias("file_name"),
+        "line_no",
+        "line",
+        "landed_at",
+        F.current_timestamp().alias("bronze_ingested_at"),
+    )
+
+
+def bronze_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_archive_lines(read_raw(spark, folder).archive)
+
+
+def bronze_station_table(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_stations(read_raw(spark, folder).registry)
+
+
 def file_dimension(lines: DataFrame, stations: DataFrame, as_of: bool = False) -> DataFrame:
     """Per archive file and matching registry row: header names and station details.
 

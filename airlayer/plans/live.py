@@ -79,6 +79,27 @@ def bronze_live(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_documents(read_raw(spark, folder).landing)
 
 
+def bronze_live_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze live rows with their envelope fields lifted out of the document."""
+    from airlayer.sources.landing import field, records_of
+
+    bronze = bronze_live(spark, folder)
+    doc = F.col("document")
+    recs = records_of(doc)
+    return bronze.select(
+        "source_file",
+        "landed_at",
+        "length",
+        field(doc, "title").alias("title"),
+        field(doc, "status").alias("status"),
+        field(doc, "total", "bigint").alias("total"),
+        field(doc, "count", "bigint").alias("count"),
+        F.when(recs.isNotNull(), F.size(recs)).alias("record_count"),
+        doc.isNull().alias("is_corrupt"),
+        "bronze_ingested_at",
+    )
+
+
 def silver_live(spark: SparkSession, folder: str) -> DataFrame:
     """Live readings flattened, typed and rule-checked."""
     return silver_from_bronze(bronze_live(spark, folder))
