@@ -87,3 +87,12 @@ def run_until_caught_up(writer, checkpoint: str):
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and return a frame
+    that reads it back, so iterative jobs do not recompute its whole plan."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(work_root(df.sparkSession), "rdd-checkpoints"))
+    return df.checkpoint(eager=True)
