@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Session setting that bounds how many rows a dimension may have to be broadcast.
 BROADCAST_ROWS_SETTING = "airlayer.broadcast.maxRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 250_000
 
 
 def broadcast_limit(df: DataFrame) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from airlayer.plans import archive, gold, live
+from airlayer.plans import archive, audits, gold, live, readings, series
 from airlayer.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duck
 from tests.conftest import scale_dir
@@ -45,7 +45,6 @@ def test_plan_matches_reference_sql(spark, scale, plan, sql):
     assert_same_rows(df, duck(folder), sql, ignore=CLOCKS)
 
 
-from airlayer.plans import audits, readings, series  # noqa: E402
 
 MORE_CASES = [
     (audits.corrupt_landing_files, ref.CORRUPT_LANDING_FILES_SQL),
