@@ -57,10 +57,11 @@ def bronze_stations(registry: DataFrame) -> DataFrame:
 
 
 def bronze_archive_lines(lines: DataFrame) -> DataFrame:
-    """Bronze archive rows: every landed line as written, with its file name."""
+    """Bronze archive rows: every non-empty data line as written, with its file
+    name (a CSV reader skips the header and empty lines the same way)."""
     from airlayer.functions.paths import base_name
 
-    return lines.select(
+    return lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select(
         "file_path",
         base_name("file_path").alias("file_name"),
         "line_no",

@@ -37,6 +37,7 @@ REGISTRY_SCHEMA = (
 )
 
 BRONZE_ARCHIVE = "bronze_archive"
+BRONZE_ARCHIVE_HEADERS = "bronze_archive_headers"
 BRONZE_STATIONS = "bronze_stations"
 SILVER_ARCHIVE = "silver_archive"
 ARCHIVE_QUARANTINE = "archive_quarantine"
@@ -68,9 +69,24 @@ def refresh_bronze_stations(spark: SparkSession, arrivals: DataFrame, store: Lay
     run_until_caught_up(writer, store.checkpoint(BRONZE_STATIONS))
 
 
+def _append_lines(store: LayerStore):
+    rows, headers = store.table(BRONZE_ARCHIVE), store.table(BRONZE_ARCHIVE_HEADERS)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("bronze_ingested_at", F.current_timestamp()).persist()
+        try:
+            write_batch(stamped.filter(F.col("line_no") == 0), headers, batch_id)
+            write_batch(stamped.filter((F.col("line_no") >= 1) & (F.col("line") != "")), rows, batch_id)
+        finally:
+            stamped.unpersist()
+
+    return run
+
+
 def refresh_bronze_archive(spark: SparkSession, arrivals: DataFrame, store: LayerStore) -> None:
-    """Archive lines appended as landed, headers and empty lines included."""
-    writer = arrivals.writeStream.foreachBatch(_append_as_landed(store, BRONZE_ARCHIVE))
+    """Archive data rows appended as landed (empty lines skipped, as a CSV
+    reader does), with each file's header line kept in a companion table."""
+    writer = arrivals.writeStream.foreachBatch(_append_lines(store))
     run_until_caught_up(writer, store.checkpoint(BRONZE_ARCHIVE))
 
 
@@ -90,9 +106,9 @@ def silver_archive_batch(
         lines = batch.drop(BATCH_COLUMN, "bronze_ingested_at").persist()
         try:
             # Headers of the batch's files, wherever in bronze they landed.
-            bronze = read_table(spark, store.table(BRONZE_ARCHIVE))
+            all_headers = read_table(spark, store.table(BRONZE_ARCHIVE_HEADERS))
             files = lines.select("file_path").distinct()
-            headers = bronze.filter(F.col("line_no") == 0).join(files, "file_path", "left_semi").select(
+            headers = all_headers.join(files, "file_path", "left_semi").select(
                 "file_path", "line_no", "line", "landed_at"
             )
             body = lines.filter(F.col("line_no") >= 1)
