@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.plans.gold import harmonized
-from airlayer.streaming.store import cut_lineage
+from airlayer.operators.lineage import cut_lineage
 
 STATION_KEY = ("state", "city", "station")
 CLUSTERS = 4

@@ -45,7 +45,14 @@ def geography(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def backfilled(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.backfill_coordinates(unified(spark, folder), geography(spark, folder))
+    """Unified facts with coordinates filled from the geography dimension.
+
+    One silver live frame feeds both sides, so the landing shuffle is planned
+    once and reused.
+    """
+    live = silver_live(spark, folder)
+    fact = enrich.unify(live, silver_archive(spark, folder))
+    return enrich.backfill_coordinates(fact, enrich.geography_dimension(live))
 
 
 def gold_critical_alerts(spark: SparkSession, folder: str) -> DataFrame:

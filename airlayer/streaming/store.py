@@ -3,28 +3,15 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BATCH_COLUMN = "batch_id"
-
-
-def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+from airlayer.operators.lineage import cut_lineage, work_root
 
-    Only when the session names none (a local session, as in tests) is a
-    fresh local folder taken and recorded in the session.
-    """
-    root = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="airlayer-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+BATCH_COLUMN = "batch_id"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -88,11 +75,3 @@ def run_until_caught_up(writer, checkpoint: str):
     query.awaitTermination()
     return query
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return a frame
-    that reads it back, so iterative jobs do not recompute its whole plan."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(work_root(df.sparkSession), "rdd-checkpoints"))
-    return df.checkpoint(eager=True)
