@@ -34,12 +34,20 @@ def parse_measure(c: Column | str) -> Column:
 
 
 def strict_double(c: Column | str) -> Column:
-    """Strict typing: a plain ``cast`` that fails the job on any non-number text.
+    """Strict typing: fail the job on any text that is not a number.
 
-    Null stays null.  Runs under ANSI mode, where Spark raises
-    ``CAST_INVALID_INPUT`` for bad text instead of returning null.
+    Null stays null; ``NaN`` and padded numbers are accepted as in
+    ``parse_measure``.  Anything else raises an error naming the value,
+    whatever the session's ANSI setting.
     """
-    return _col(c).cast("double")
+    x = _col(c)
+    text = F.trim(x)
+    ok = (text == F.lit(NAN_TEXT)) | text.rlike(NUMBER_PATTERN)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when(ok, parse_measure(x))
+        .otherwise(F.raise_error(F.concat(F.lit("not a number: '"), x, F.lit("'"))).cast("double"))
+    )
 
 
 def round_half_up(c: Column | str, scale: int = 2) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from airlayer.operators import enrich, rollups
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
-from airlayer.streaming.store import LayerStore, replace_table
+from airlayer.streaming.store import LayerStore, read_snapshot, replace_table
 
 GOLD_CITY_DAILY = "gold_city_daily_summary"
 GOLD_STATE_RANKING = "gold_state_ranking"
@@ -54,7 +54,7 @@ def refresh_snapshots(spark: SparkSession, store: LayerStore) -> None:
     replace_table(rollups.daily_city_summary(silver_live), store.table(GOLD_CITY_DAILY))
     replace_table(rollups.state_ranking(silver_live), store.table(GOLD_STATE_RANKING))
     replace_table(enrich.unify(silver_live, silver_archive), store.table(GOLD_UNIFIED))
-    unified = spark.read.parquet(store.table(GOLD_UNIFIED))
+    unified = read_snapshot(spark, store.table(GOLD_UNIFIED))
     replace_table(rollups.daily_station_rollup(unified), store.table(GOLD_STATION_DAILY))
 
 
@@ -69,11 +69,21 @@ def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> N
     refresh_snapshots(spark, store)
 
 
+SNAPSHOT_TABLES = (GOLD_CITY_DAILY, GOLD_STATE_RANKING, GOLD_UNIFIED, GOLD_STATION_DAILY)
+
+
+def read_layer_table(spark: SparkSession, store: LayerStore, name: str) -> DataFrame:
+    """A layer table as it stands: all appended batches, or the newest snapshot."""
+    if name in SNAPSHOT_TABLES:
+        return read_snapshot(spark, store.table(name))
+    return spark.read.parquet(store.table(name))
+
+
 def layer_row_counts(spark: SparkSession, store: LayerStore) -> DataFrame:
     """(table_name, row_count) of every layer table, one aggregate per table."""
     counts = None
     for name in LAYER_TABLES:
-        one = spark.read.parquet(store.table(name)).agg(F.count(F.lit(1)).alias("row_count")).select(
+        one = read_layer_table(spark, store, name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = one if counts is None else counts.unionByName(one)

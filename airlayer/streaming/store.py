@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -60,13 +61,54 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the output of one micro-batch."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    """Write the output of one micro-batch exactly once.
 
+    A batch replayed after its output was committed (``_SUCCESS`` present)
+    writes nothing.  A batch whose earlier attempt died before committing
+    replaces that attempt's partial folder, which only this job writes.
+    """
+    folder = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    if _exists(df.sparkSession, f"{folder}/_SUCCESS"):
+        return
+    df.write.mode("overwrite").parquet(folder)
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace a snapshot table with a fresh computation."""
-    df.write.mode("overwrite").parquet(path)
+
+SNAPSHOT_PREFIX = "version="
+
+
+def replace_table(df: DataFrame, path: str) -> str:
+    """Store a fresh computation of a snapshot table as its newest version.
+
+    Earlier versions stay where they are; readers take the newest committed
+    one, so a reader never sees a half-written table.
+    """
+    folder = f"{path.rstrip('/')}/{SNAPSHOT_PREFIX}{time.time_ns():020d}"
+    df.write.parquet(folder)
+    return folder
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a snapshot table."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    versions = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(root)
+        if st.isDirectory()
+        and st.getPath().getName().startswith(SNAPSHOT_PREFIX)
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return versions[-1] if versions else None
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    folder = latest_snapshot(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed version under {path}")
+    return spark.read.parquet(folder)
 
 
 def run_until_caught_up(writer, checkpoint: str):

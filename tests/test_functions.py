@@ -71,3 +71,13 @@ def test_landing_path_keys(spark):
     assert row["m"] == "01"
     assert row["poll"] == dt.datetime(2026, 1, 2, 9, 31, 1)
     assert (row["year"], row["month"], row["day"], row["file_stamp"]) == ("2026", "01", "02", "20260102_093116")
+
+
+def test_strict_double_fails_on_text(spark):
+    import pytest
+
+    from airlayer.functions import strict_double
+
+    assert _one_col(spark, [" 12 ", "1e2", None], strict_double) == [12.0, 100.0, None]
+    with pytest.raises(Exception, match="not a number"):
+        _one_col(spark, ["12", "NA"], strict_double)
