@@ -163,13 +163,21 @@ def live_schema_evolution(spark: SparkSession, folder: str) -> DataFrame:
     fields = top.unionByName(inner).select(
         "path", "modification_time", F.col("key").alias("field_path"), _json_type(F.col("value")).alias("t")
     )
-    per_doc = fields.groupBy("field_path", "path").agg(
-        F.min("modification_time").alias("seen"), F.collect_set("t").alias("types")
+    per_doc = fields.groupBy("field_path", "path").agg(F.min("modification_time").alias("seen"))
+    seen = per_doc.groupBy("field_path").agg(
+        F.min("seen").alias("first_seen"), F.count(F.lit(1)).alias("doc_count")
     )
-    return per_doc.groupBy("field_path").agg(
-        F.min("seen").alias("first_seen"),
-        F.count(F.lit(1)).alias("doc_count"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("types")))).alias("json_types"),
+    # Distinct (field, type) pairs first, so each field collects at most five names.
+    types = (
+        fields.filter(F.col("t").isNotNull())
+        .select("field_path", "t")
+        .distinct()
+        .groupBy("field_path")
+        .agg(F.array_sort(F.collect_set("t")).alias("json_types"))
+    )
+    empty = F.array().cast("array<string>")
+    return seen.join(types, "field_path", "left").select(
+        "field_path", "first_seen", "doc_count", F.coalesce("json_types", empty).alias("json_types")
     )
 
 
