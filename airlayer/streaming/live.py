@@ -41,21 +41,28 @@ def listing_stream(spark: SparkSession, listing_dir: str, max_files: int | None
     return reader.parquet(listing_dir)
 
 
-def landing_folder_stream(spark: SparkSession, landing_root: str) -> DataFrame:
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def landing_folder_stream(spark: SparkSession, landing_root: str, pattern: str = "*.json") -> DataFrame:
     """Stream of landed JSON files read straight from the landing folder.
 
     The file source lists each path once, so a rewritten file is not read
     again; ``path`` is made relative to the landing root.
     """
+    from airlayer.sources.files import _relative
+
     raw = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
+        .option("pathGlobFilter", pattern)
         .load(landing_root)
     )
-    root = landing_root.rstrip("/") + "/"
     listing = normalize_listing(raw)
-    return listing.withColumn("path", F.substring_index(F.col("path"), root, -1))
+    return listing.withColumn("path", _relative(F.col("path"), landing_root)).withColumn(
+        "modification_time", F.col("modification_time").cast("timestamp_ntz")
+    )
 
 
 def bronze_live_batch(spark: SparkSession, store: LayerStore):
