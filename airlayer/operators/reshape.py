@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airlayer.functions.numbers import parse_measure, strict_double
 from airlayer.functions.times import LIVE_TIME_FORMATS, parse_time
-from airlayer.sources.landing import field, records_of
+from airlayer.sources.landing import record_structs
 
 # Fields of one live record, all carried as JSON strings.
 RECORD_FIELDS = (
@@ -54,17 +54,17 @@ READING_COLUMNS = (
 def explode_records(docs: DataFrame, keep: Sequence[str] = (), document: str = "document") -> DataFrame:
     """One row per element of ``records``; null, empty or missing arrays give none.
 
-    ``record_pos`` keeps each element's position in its document.
+    Each element becomes a struct of the record fields as text;
+    ``record_pos`` keeps its position in the document.
     """
     return docs.select(
-        *keep, F.posexplode(records_of(document)).alias("record_pos", "record")
+        *keep, F.posexplode(record_structs(document, RECORD_FIELDS)).alias("record_pos", "record")
     )
 
 
 def flatten_record(df: DataFrame, record: str = "record", keep: Sequence[str] = ()) -> DataFrame:
     """Lift the record's fields to string columns, text unchanged."""
-    rec = F.col(record)
-    return df.select(*keep, *[field(rec, name).alias(name) for name in RECORD_FIELDS])
+    return df.select(*keep, *[F.col(record).getField(name).alias(name) for name in RECORD_FIELDS])
 
 
 def type_reading_columns(strict: bool = False) -> dict[str, Column]:

@@ -74,6 +74,23 @@ def records_of(document: Column | str = "document") -> Column:
     return F.try_variant_get(doc, "$.records", "array<variant>")
 
 
+def record_structs(document: Column | str, fields: tuple[str, ...]) -> Column:
+    """The ``records`` array as structs of the named string fields.
+
+    The whole array is cast in one step; only when that fails (an element
+    that is not an object, a field holding an object) are the elements
+    read one field at a time, so one odd element never costs a document its
+    other records.
+    """
+    doc = F.col(document) if isinstance(document, str) else document
+    struct_type = "array<struct<" + ",".join(f"`{f}`:string" for f in fields) + ">>"
+    fast = F.try_variant_get(doc, "$.records", struct_type)
+    slow = F.transform(
+        records_of(doc), lambda r: F.struct(*[field(r, f).alias(f) for f in fields])
+    )
+    return F.coalesce(fast, slow)
+
+
 def field(v: Column, name: str, type_: str = "string") -> Column:
     """A named field of a JSON object held in a VARIANT, cast leniently."""
     return F.try_variant_get(v, f"$.{name}", type_)

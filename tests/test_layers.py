@@ -104,3 +104,28 @@ def test_corrupt_and_empty_documents(spark, folder):
 def test_unmatched_and_unused_keys(spark, folder):
     assert [r["file_key"] for r in audits.unmatched_archive_files(spark, folder).collect()] == ["ZZ999"]
     assert [r["file_name"] for r in audits.stations_without_readings(spark, folder).collect()] == ["KL001"]
+
+
+def test_odd_record_elements_do_not_cost_their_neighbours(spark):
+    from pyspark.sql import functions as F
+
+    from airlayer.operators.reshape import explode_records, flatten_record
+    from airlayer.sources.landing import json_object
+
+    # Made-up documents: one odd element (a bare string) and one field holding an object.
+    docs = spark.createDataFrame(
+        [
+            ('{"records": [{"station": "A", "pollutant_id": "CO"}, "oops", null]}',),
+            ('{"records": [{"station": {"id": 1}, "pollutant_id": "NO2"}, {"station": "B", "avg_value": 7}]}',),
+        ],
+        "content string",
+    ).withColumn("document", json_object(F.col("content")))
+    rows = flatten_record(explode_records(docs), keep=("record_pos",)).collect()
+    got = sorted(((r["record_pos"], r["station"], r["pollutant_id"], r["avg_value"]) for r in rows), key=str)
+    assert got == [
+        (0, "A", "CO", None),
+        (0, '{"id":1}', "NO2", None),
+        (1, "B", None, "7"),
+        (1, None, None, None),
+        (2, None, None, None),
+    ]
