@@ -63,3 +63,28 @@ def test_landing_folder_stream_ingests_each_path_once(spark, tmp_path):
     silver = live_stream.silver_live_table(spark, store)
     assert silver.count() == 3
     assert silver.filter(F.col("source_file").startswith("year=2026/month=09/day=02")).count() == 1
+
+
+def test_batch_output_is_written_once(spark, tmp_path):
+    from airlayer.streaming.store import write_batch
+
+    target = str(tmp_path / "table")
+    write_batch(spark.range(3), target, 0)
+    # A replay of a committed batch writes nothing more.
+    write_batch(spark.range(10), target, 0)
+    assert spark.read.parquet(target).count() == 3
+    # A batch folder left without a commit marker is replaced.
+    partial = tmp_path / "table" / "batch_id=1"
+    partial.mkdir()
+    (partial / "part-0.parquet.tmp").write_text("partial")
+    write_batch(spark.range(2), target, 1)
+    assert spark.read.parquet(target).count() == 5
+
+
+def test_snapshots_read_the_newest_version(spark, tmp_path):
+    from airlayer.streaming.store import read_snapshot, replace_table
+
+    target = str(tmp_path / "snap")
+    replace_table(spark.range(3), target)
+    replace_table(spark.range(7), target)
+    assert read_snapshot(spark, target).count() == 7
