@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.operators.quality import LIVE_DROP_RULES, LIVE_WARN_RULES, enforce, quality_report
+from airlayer.functions.paths import partition_value
 from airlayer.plans.gold import critical_alerts
 from airlayer.plans.live import SILVER_LIVE_COLUMNS, readings_from_bronze
 from airlayer.sources.landing import normalize_listing, parse_documents, path_versions
@@ -65,26 +66,54 @@ def landing_folder_stream(spark: SparkSession, landing_root: str, pattern: str =
     )
 
 
+POLL_DAY = "poll_day"
+
+
+def poll_day(path: F.Column) -> F.Column:
+    """The landing folder's date (``year=/month=/day=`` in the path), or null."""
+    parts = [partition_value(path, k) for k in ("year", "month", "day")]
+    day = F.concat_ws("-", *parts)
+    return F.when((parts[0] != "") & (parts[1] != "") & (parts[2] != ""), day)
+
+
 def bronze_live_batch(spark: SparkSession, store: LayerStore):
-    """foreachBatch body: append first versions of paths not ingested before."""
+    """foreachBatch body: append first versions of paths not ingested before.
+
+    Bronze is partitioned by the landing folder's date, and a path never
+    changes folder, so the check for earlier ingests reads only the dates the
+    batch touches rather than the whole history.
+    """
     target = store.table(BRONZE_LIVE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        firsts = path_versions(normalize_listing(batch), "earliest")
-        prior = earlier_batches(spark, target, batch_id)
-        if prior is not None:
-            seen = prior.select(F.col("source_file").alias("path")).distinct()
-            firsts = firsts.join(seen, "path", "left_anti")
-        docs = parse_documents(firsts)
-        rows = docs.select(
-            F.col("path").alias("source_file"),
-            F.col("modification_time").alias("landed_at"),
-            F.col("length"),
-            F.col("document"),
-            F.when(F.col("document").isNull(), F.col("content")).alias("corrupt_record"),
-            F.current_timestamp().alias("bronze_ingested_at"),
-        )
-        write_batch(rows, target, batch_id)
+        firsts = path_versions(normalize_listing(batch), "earliest").withColumn(
+            POLL_DAY, poll_day(F.col("path"))
+        ).persist()
+        try:
+            prior = earlier_batches(spark, target, batch_id)
+            if prior is not None:
+                days = [r[0] for r in firsts.select(POLL_DAY).distinct().collect()]
+                known = [d for d in days if d is not None]
+                scope = F.col(POLL_DAY).isin(*known) if known else F.lit(False)
+                if len(known) < len(days):
+                    scope = scope | F.col(POLL_DAY).isNull()
+                seen = prior.filter(scope).select(F.col("source_file").alias("path")).distinct()
+                new = firsts.join(seen, "path", "left_anti")
+            else:
+                new = firsts
+            docs = parse_documents(new)
+            rows = docs.select(
+                F.col("path").alias("source_file"),
+                F.col("modification_time").alias("landed_at"),
+                F.col("length"),
+                F.col("document"),
+                F.when(F.col("document").isNull(), F.col("content")).alias("corrupt_record"),
+                F.current_timestamp().alias("bronze_ingested_at"),
+                F.col(POLL_DAY),
+            )
+            write_batch(rows, target, batch_id, partition_by=(POLL_DAY,))
+        finally:
+            firsts.unpersist()
 
     return run
 
@@ -99,7 +128,7 @@ def silver_live_batch(spark: SparkSession, store: LayerStore):
     target, quality = store.table(SILVER_LIVE), store.table(LIVE_QUALITY)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        bronze = batch.drop(BATCH_COLUMN).persist()
+        bronze = batch.drop(BATCH_COLUMN, POLL_DAY).persist()
         try:
             readings = readings_from_bronze(bronze, extra=("landed_at",))
             write_batch(quality_report(readings, LIVE_DROP_RULES, LIVE_WARN_RULES), quality, batch_id)

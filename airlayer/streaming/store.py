@@ -60,7 +60,7 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return df.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write the output of one micro-batch exactly once.
 
     A batch replayed after its output was committed (``_SUCCESS`` present)
@@ -70,7 +70,10 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     folder = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     if _exists(df.sparkSession, f"{folder}/_SUCCESS"):
         return
-    df.write.mode("overwrite").parquet(folder)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
 
 
 SNAPSHOT_PREFIX = "version="
