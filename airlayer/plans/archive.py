@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.functions.numbers import parse_measure
-from airlayer.functions.paths import file_key
+from airlayer.functions.paths import base_name, file_key
 from airlayer.functions.times import ARCHIVE_TIME_FORMAT, parse_time
 from airlayer.operators.joins import join_dimension
 from airlayer.operators.partitioning import spread
@@ -59,8 +59,6 @@ def bronze_stations(registry: DataFrame) -> DataFrame:
 def bronze_archive_lines(lines: DataFrame) -> DataFrame:
     """Bronze archive rows: every non-empty data line as written, with its file
     name (a CSV reader skips the header and empty lines the same way)."""
-    from airlayer.functions.paths import base_name
-
     return lines.filter((F.col("line_no") >= 1) & (F.col("line") != "")).select(
         "file_path",
         base_name("file_path").alias("file_name"),

@@ -15,9 +15,11 @@ from airlayer.operators.reshape import (
 )
 from airlayer.sources.landing import (
     bronze_documents,
+    field,
     normalize_listing,
     parse_documents,
     path_versions,
+    records_of,
 )
 from airlayer.sources.raw import read_raw
 
@@ -81,8 +83,6 @@ def bronze_live(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_live_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze live rows with their envelope fields lifted out of the document."""
-    from airlayer.sources.landing import field, records_of
-
     bronze = bronze_live(spark, folder)
     doc = F.col("document")
     recs = records_of(doc)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from airlayer.sources.landing import normalize_listing
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
+def relative_path(path_col: F.Column, root: str) -> F.Column:
     """Path below ``root``, whatever scheme prefix the listing adds."""
     marker = (root.rstrip("/") + "/").split(":", 1)[-1].lstrip("/")
     return F.substring_index(path_col, marker, -1)
@@ -33,7 +33,7 @@ def landing_listing(spark: SparkSession, landing_root: str, pattern: str = "*.js
         .load(landing_root)
     )
     listing = normalize_listing(raw)
-    return listing.withColumn("path", _relative(F.col("path"), landing_root)).withColumn(
+    return listing.withColumn("path", relative_path(F.col("path"), landing_root)).withColumn(
         "modification_time", F.col("modification_time").cast("timestamp_ntz")
     )
 
@@ -52,7 +52,7 @@ def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = "*
     )
     text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", "")
     return raw.select(
-        _relative(F.col("path"), archive_root).alias("file_path"),
+        relative_path(F.col("path"), archive_root).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
     ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")

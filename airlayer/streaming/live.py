@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airlayer.operators.quality import LIVE_DROP_RULES, LIVE_WARN_RULES, enforce, quality_report
 from airlayer.functions.paths import partition_value
+from airlayer.sources.files import relative_path
 from airlayer.plans.gold import critical_alerts
 from airlayer.plans.live import SILVER_LIVE_COLUMNS, readings_from_bronze
 from airlayer.sources.landing import normalize_listing, parse_documents, path_versions
@@ -51,8 +52,6 @@ def landing_folder_stream(spark: SparkSession, landing_root: str, pattern: str =
     The file source lists each path once, so a rewritten file is not read
     again; ``path`` is made relative to the landing root.
     """
-    from airlayer.sources.files import _relative
-
     raw = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -61,7 +60,7 @@ def landing_folder_stream(spark: SparkSession, landing_root: str, pattern: str =
         .load(landing_root)
     )
     listing = normalize_listing(raw)
-    return listing.withColumn("path", _relative(F.col("path"), landing_root)).withColumn(
+    return listing.withColumn("path", relative_path(F.col("path"), landing_root)).withColumn(
         "modification_time", F.col("modification_time").cast("timestamp_ntz")
     )
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlayer.operators.lineage import cut_lineage, work_root
+from airlayer.operators.lineage import work_root
 
 BATCH_COLUMN = "batch_id"
 
