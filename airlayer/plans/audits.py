@@ -308,8 +308,8 @@ def station_dimension_current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fold(c: F.Column) -> F.Column:
-    """Trim surrounding white space and lower-case."""
-    return F.lower(F.regexp_replace(c, r"^[\s ]+|[\s ]+$", ""))
+    """Trim surrounding white space (any Unicode space) and lower-case."""
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
 
 
 def station_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:

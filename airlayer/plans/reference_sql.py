@@ -271,6 +271,8 @@ _IS_OBJECT = (
     "AND json_type(content) = 'OBJECT')"
 )
 
+_IS_OBJECT_GUARDED = f"coalesce(CASE WHEN json_valid(content) THEN {_IS_OBJECT} ELSE false END, false)"
+
 CORRUPT_LANDING_FILES_SQL = f"""
 SELECT path, modification_time, length FROM landing_files
 WHERE NOT coalesce(CASE WHEN json_valid(content) THEN {_IS_OBJECT} ELSE false END, false)
@@ -630,3 +632,33 @@ FROM l JOIN r
 WHERE NOT (l.state IS NOT DISTINCT FROM r.state AND l.city IS NOT DISTINCT FROM r.city
            AND l.station IS NOT DISTINCT FROM r.station)
 """
+
+# Latest version of each path, every records element typed, no rules.
+BATCH_FLATTEN_PREVIEW_SQL = f"""
+WITH latest AS (
+  SELECT path, modification_time, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY path ORDER BY modification_time DESC) AS v FROM landing_files
+  ) WHERE v = 1 AND {_IS_OBJECT_GUARDED}
+), recs AS (
+  SELECT path, unnest(CAST(json_extract(content, '$.records') AS JSON[])) AS r
+  FROM latest WHERE json_type(content, '$.records') = 'ARRAY'
+), flat AS (
+  SELECT path,
+    json_extract_string(r, '$.country') AS country, json_extract_string(r, '$.state') AS state,
+    json_extract_string(r, '$.city') AS city, json_extract_string(r, '$.station') AS station,
+    json_extract_string(r, '$.latitude') AS latitude, json_extract_string(r, '$.longitude') AS longitude,
+    json_extract_string(r, '$.last_update') AS last_update, json_extract_string(r, '$.pollutant_id') AS pollutant_id,
+    json_extract_string(r, '$.min_value') AS min_value, json_extract_string(r, '$.max_value') AS max_value,
+    json_extract_string(r, '$.avg_value') AS avg_value
+  FROM recs
+)
+SELECT country, state, city, station, {_number('latitude')} AS latitude, {_number('longitude')} AS longitude,
+       last_update, pollutant_id, {_number('min_value')} AS pollutant_min, {_number('max_value')} AS pollutant_max,
+       {_number('avg_value')} AS pollutant_avg, path AS source_file
+FROM flat
+"""
+
+STATION_READING_HEAVY_HITTERS_SQL = f"""
+SELECT state, city, station, count(*) AS approx_count FROM ({UNIFIED_SQL})
+GROUP BY ALL ORDER BY approx_count DESC, state NULLS FIRST, city NULLS FIRST, station NULLS FIRST LIMIT 20
+"""

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import pytest
 
-from airlayer.plans import archive, audits, gold, live, readings, series
+from airlayer.plans import archive, audits, gold, live, readings, series, sketches
 from airlayer.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duck
 from tests.conftest import scale_dir
 
-CLOCKS = ("bronze_ingested_at", "silver_processed_at")
+CLOCKS = ("bronze_ingested_at", "silver_processed_at", "ingested_at")
 
 CASES = [
     (live.silver_live, ref.SILVER_LIVE_SQL),
@@ -79,6 +79,8 @@ MORE_CASES = [
     (gold.state_ranking_recent, ref.STATE_RANKING_RECENT_SQL),
     (audits.live_schema_evolution, ref.LIVE_SCHEMA_EVOLUTION_SQL),
     (audits.station_name_mismatches, ref.STATION_NAME_MISMATCHES_SQL),
+    (live.batch_flatten_preview, ref.BATCH_FLATTEN_PREVIEW_SQL),
+    (sketches.station_reading_heavy_hitters, ref.STATION_READING_HEAVY_HITTERS_SQL),
 ]
 
 
