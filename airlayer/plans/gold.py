@@ -122,14 +122,14 @@ def top_states_per_pollutant(spark: SparkSession, folder: str) -> DataFrame:
 def state_ranking_recent(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
     """States ranked over the last ``days`` days before the newest observation.
 
-    The newest time is a one-row aggregate cross-joined back (a broadcast of
-    a single row), so the filter runs where the readings are.
+    The newest time is a scalar subquery, computed once and used as a value
+    in the filter.
     """
     live = silver_live(spark, folder)
-    newest = live.agg(F.max("observation_time").alias("_t"))
-    recent = live.crossJoin(F.broadcast(newest)).filter(
-        (F.col("observation_time") > F.col("_t") - F.expr(f"INTERVAL {int(days)} DAYS"))
-        & (F.col("observation_time") <= F.col("_t"))
+    newest = live.agg(F.max("observation_time")).scalar()
+    recent = live.filter(
+        (F.col("observation_time") > newest - F.expr(f"INTERVAL {int(days)} DAYS"))
+        & (F.col("observation_time") <= newest)
     )
     means = rollups.mean_by(recent, ["state"], "state_avg")
     return rollups.ranked(means, "state_avg").select("rank", "state", "state_avg")

@@ -85,18 +85,18 @@ def impute(featured: DataFrame) -> DataFrame:
         train, test = present.randomSplit([1 - HOLDOUT_FRACTION, HOLDOUT_FRACTION], seed=SEED)
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=0.01).fit(train)
         scored = model.transform(test)
-        errors = scored.agg(
-            F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("holdout_rmse"),
-            F.sqrt(F.avg((F.col("f_mean") - F.col("label")) ** 2)).alias("baseline_rmse"),
-        )
+        holdout = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).scalar()
+        baseline = scored.agg(F.sqrt(F.avg((F.col("f_mean") - F.col("label")) ** 2))).scalar()
         missing = vec.transform(data.filter(F.col("label").isNull()))
         estimates = model.transform(missing).select(
             *STATION_KEY,
             F.lit(measure).alias("pollutant_id"),
             "observation_time",
             F.col("prediction").alias("estimate"),
+            holdout.alias("holdout_rmse"),
+            baseline.alias("baseline_rmse"),
         )
-        rows.append(estimates.crossJoin(F.broadcast(errors)))
+        rows.append(estimates)
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

@@ -109,9 +109,9 @@ def station_data_freshness(spark: SparkSession, folder: str) -> DataFrame:
         F.max("landed_at").alias("last_landed"),
         F.count(F.lit(1)).alias("reading_count"),
     )
-    newest = per_station.agg(F.max("last_landed").alias("_newest"))
-    lag = _hours_between(F.col("_newest").cast("timestamp"), F.col("last_landed").cast("timestamp"))
-    return per_station.crossJoin(F.broadcast(newest)).select(
+    newest = per_station.agg(F.max("last_landed")).scalar()
+    lag = _hours_between(newest.cast("timestamp"), F.col("last_landed").cast("timestamp"))
+    return per_station.select(
         *STATION_KEY, "last_observation", "last_landed", lag.alias("stale_hours"), "reading_count"
     )
 
