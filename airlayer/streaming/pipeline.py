@@ -38,6 +38,21 @@ LAYER_TABLES = (
 )
 
 
+# What each layer table holds, and its layer, recorded with the table.
+LAYER_DESCRIPTIONS = {
+    live.BRONZE_LIVE: ("Landed live poll documents, one row per path as first landed", "bronze"),
+    arch.BRONZE_ARCHIVE: ("Archive CSV data rows as landed", "bronze"),
+    arch.BRONZE_STATIONS: ("Station-mapping rows as landed", "bronze"),
+    live.SILVER_LIVE: ("Live readings flattened, typed and rule-checked", "silver"),
+    arch.SILVER_ARCHIVE: ("Archive readings joined to stations and unpivoted", "silver"),
+    live.GOLD_ALERTS: ("Live readings above the alert threshold, appended as they arrive", "gold"),
+    GOLD_CITY_DAILY: ("Daily mean, peak and reading count per state and city", "gold"),
+    GOLD_STATE_RANKING: ("States ranked by the mean of all their live readings", "gold"),
+    GOLD_UNIFIED: ("Live and archive readings stacked by column name", "gold"),
+    GOLD_STATION_DAILY: ("Daily mean and maximum per station, coordinates and pollutant", "gold"),
+}
+
+
 @dataclass(frozen=True)
 class Arrivals:
     """Streams of the three raw inputs."""
@@ -67,6 +82,8 @@ def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> N
     arch.refresh_silver_archive(spark, store)
     live.refresh_gold_alerts(spark, store)
     refresh_snapshots(spark, store)
+    for name, (comment, layer) in LAYER_DESCRIPTIONS.items():
+        store.describe(spark, name, comment, {"quality": layer})
 
 
 SNAPSHOT_TABLES = (GOLD_CITY_DAILY, GOLD_STATE_RANKING, GOLD_UNIFIED, GOLD_STATION_DAILY)
