@@ -38,7 +38,20 @@ def landing_listing(spark: SparkSession, landing_root: str, pattern: str = "*.js
     )
 
 
-def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = "*.[cC][sS][vV]") -> DataFrame:
+def lines_of_files(raw: DataFrame, archive_root: str) -> DataFrame:
+    """Split ``binaryFile`` rows (batch or streaming) into numbered text lines."""
+    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", "")
+    return raw.select(
+        relative_path(F.col("path"), archive_root).alias("file_path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
+    ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")
+
+
+ARCHIVE_PATTERN = "*.[cC][sS][vV]"
+
+
+def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
     """Archive CSV files as one row per text line.
 
     Each file is read whole (files are per station) and split on line
@@ -50,12 +63,7 @@ def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = "*
         .option("pathGlobFilter", pattern)
         .load(archive_root)
     )
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", "")
-    return raw.select(
-        relative_path(F.col("path"), archive_root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
-    ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")
+    return lines_of_files(raw, archive_root)
 
 
 def station_file_rows(spark: SparkSession, stations_root: str) -> DataFrame:

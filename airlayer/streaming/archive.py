@@ -21,6 +21,8 @@ from airlayer.plans.archive import (
 )
 from airlayer.operators.reshape import drop_missing, to_tall
 from airlayer.sources.archive import FROM_DATE
+from airlayer.sources.files import ARCHIVE_PATTERN, lines_of_files
+from airlayer.streaming.live import BINARY_FILE_SCHEMA
 from airlayer.streaming.quarantine import quarantine_lines
 from airlayer.streaming.store import (
     BATCH_COLUMN,
@@ -54,6 +56,39 @@ def registry_stream(spark: SparkSession, registry_dir: str) -> DataFrame:
     return spark.readStream.schema(REGISTRY_SCHEMA).parquet(registry_dir)
 
 
+def archive_folder_stream(spark: SparkSession, archive_root: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
+    """Stream of archive CSV files from their folder, as numbered lines.
+
+    Each new file is read once, whole, when it lands.
+    """
+    raw = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .load(archive_root)
+    )
+    return lines_of_files(raw, archive_root)
+
+
+def station_folder_stream(spark: SparkSession, stations_root: str) -> DataFrame:
+    """Stream of station-mapping CSV rows from their folder, with lineage."""
+    rows = (
+        spark.readStream.schema("file_name string, state string, city string, station_location string")
+        .option("header", "true")
+        .option("recursiveFileLookup", "true")
+        .csv(stations_root)
+    )
+    return rows.select(
+        "file_name",
+        "state",
+        "city",
+        "station_location",
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
+
+
 def _append_as_landed(store: LayerStore, name: str):
     target = store.table(name)
 

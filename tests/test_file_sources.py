@@ -98,3 +98,30 @@ def test_table_descriptions_round_trip(spark, tmp_path):
     store.describe(spark, "gold_x", "Two rows", {"quality": "gold"})
     assert store.description(spark, "gold_x") == {"comment": "Two rows", "properties": {"quality": "gold"}, "table": "gold_x"}
     assert spark.read.parquet(store.table("gold_x")).count() == 2
+
+
+def test_archive_folders_refresh_incrementally(spark, tmp_path):
+    from airlayer.streaming import archive as arch
+
+    archive_root, stations_root = str(tmp_path / "archive"), str(tmp_path / "station_info")
+    store = LayerStore(str(tmp_path / "layers"))
+    _write(f"{stations_root}/stations.csv", "file_name,state,city,station_location\nDL001,Delhi,Delhi,Alpha\nBR001,Bihar,Patna,Omega\n")
+    _write(f"{archive_root}/d1/DL001.csv", "\n".join(ARCHIVE_FILES["archive/d1/DL001.csv"]) + "\n")
+
+    def run():
+        arch.refresh_archive(
+            spark,
+            arch.archive_folder_stream(spark, archive_root),
+            arch.station_folder_stream(spark, stations_root),
+            store,
+            as_of=False,
+        )
+
+    run()
+    assert arch.silver_archive_table(spark, store).count() == 4
+    _write(f"{archive_root}/d2/BR001.csv", "\n".join(ARCHIVE_FILES["archive/d1/BR001.csv"]) + "\n")
+    run()
+    run()
+    rows = arch.silver_archive_table(spark, store).collect()
+    assert len(rows) == 6
+    assert sorted({r["station"] for r in rows}) == ["Alpha", "Omega"]
