@@ -13,7 +13,12 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     retries.  A scan that already splits well is returned untouched, so on
     large inputs this adds no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context keep the scan as is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target, *cols)
