@@ -2,14 +2,15 @@
 
 Each pollutant's daily mean is mapped to a sub-index by linear interpolation
 inside the breakpoint band it falls in; the station's index is the worst
-sub-index and the pollutant that sets it is reported.  Bands follow the
-National Air Quality Index of India (CPCB, 2014); concentrations are in
-ug/m3, CO in mg/m3.
+sub-index and the pollutant that sets it is reported.  Bands follow India's
+National Air Quality Index (2014); concentrations are in ug/m3, CO in mg/m3.
+The band table is joined to the daily means as data, not spelled out as
+branching expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.plans.gold import harmonized
@@ -31,20 +32,23 @@ CONCENTRATION_BANDS = {
 STATION_DAY = ("state", "city", "station", "date")
 
 
-def sub_index(pollutant: Column, level: Column) -> Column:
-    """Sub-index of a daily mean; null for unknown pollutants or negative values."""
-    expr = None
+def band_table(spark: SparkSession) -> DataFrame:
+    """The breakpoint bands as a small lookup table.
+
+    A level falls in a band when it is above the previous band's upper
+    concentration and at most this band's; above the last band the index is
+    500.  The table has one row per pollutant and band (49 rows), a fixed size.
+    """
+    rows = []
     for code, bands in CONCENTRATION_BANDS.items():
+        below = -1e-12
         for (c_lo, c_hi), (i_lo, i_hi) in zip(bands, INDEX_BANDS):
-            cond = (pollutant == code) & (level <= F.lit(float(c_hi))) & (level >= F.lit(0.0))
-            value = F.lit(float(i_lo)) + (level - F.lit(float(c_lo))).cast("double") * F.lit(
-                (i_hi - i_lo) / (c_hi - c_lo)
-            )
-            value = F.greatest(F.lit(float(i_lo)), value)
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        top = (pollutant == code) & (level > F.lit(float(bands[-1][1])))
-        expr = expr.when(top, F.lit(500.0))
-    return expr
+            slope = (i_hi - i_lo) / (c_hi - c_lo)
+            rows.append((code, float(below), float(c_hi), float(c_lo), float(i_lo), float(slope)))
+            below = c_hi
+        rows.append((code, float(below), float("inf"), float(below), 500.0, 0.0))
+    schema = "pollutant_id string, above double, upto double, c_lo double, i_lo double, slope double"
+    return spark.createDataFrame(rows, schema)
 
 
 def daily_index(fact: DataFrame) -> DataFrame:
@@ -56,8 +60,16 @@ def daily_index(fact: DataFrame) -> DataFrame:
     means = usable.groupBy("state", "city", "station", F.to_date("observation_time").alias("date"), "pollutant_id").agg(
         F.avg("pollutant_avg").alias("mean")
     )
-    scored = means.withColumn("sub_index", sub_index(F.col("pollutant_id"), F.col("mean"))).filter(
-        F.col("sub_index").isNotNull()
+    bands = band_table(fact.sparkSession).withColumnRenamed("pollutant_id", "_band_pollutant")
+    # The band table has a fixed 49 rows, so broadcasting it is bounded.
+    scored = means.join(
+        F.broadcast(bands),
+        (F.col("pollutant_id") == F.col("_band_pollutant"))
+        & (F.col("mean") > F.col("above"))
+        & (F.col("mean") <= F.col("upto")),
+    ).withColumn(
+        "sub_index",
+        F.greatest(F.col("i_lo"), F.col("i_lo") + (F.col("mean") - F.col("c_lo")) * F.col("slope")),
     )
     worst = F.max(F.struct("sub_index", "pollutant_id"))
     has_pm = F.max(F.col("pollutant_id").isin("PM10", "PM2.5"))
@@ -74,3 +86,25 @@ def daily_index(fact: DataFrame) -> DataFrame:
 
 def station_daily_air_quality_index(spark: SparkSession, folder: str) -> DataFrame:
     return daily_index(harmonized(spark, folder))
+
+
+def city_daily_index(station_days: DataFrame) -> DataFrame:
+    """Worst station index per city and day, with the station and pollutant that set it."""
+    worst = F.max(F.struct("aqi", "station", "dominant_pollutant"))
+    return station_days.filter(F.col("meets_coverage")).groupBy("state", "city", "date").agg(
+        worst.alias("_w"), F.count(F.lit(1)).alias("station_count")
+    ).select(
+        "state",
+        "city",
+        "date",
+        F.col("_w.aqi").alias("aqi"),
+        F.col("_w.station").alias("worst_station"),
+        F.col("_w.dominant_pollutant").alias("dominant_pollutant"),
+        "station_count",
+    )
+
+
+def city_daily_air_quality_index(spark: SparkSession, folder: str) -> DataFrame:
+    """City-level daily index: the worst index among the city's stations that
+    measured at least three pollutants including a particulate one."""
+    return city_daily_index(daily_index(harmonized(spark, folder)))

@@ -33,3 +33,18 @@ def test_every_station_gets_one_cluster(spark):
     keys = [(r["state"], r["city"], r["station"]) for r in rows]
     assert len(keys) == len(set(keys))
     assert all(0 <= r["cluster"] < clusters.CLUSTERS for r in rows)
+
+
+def test_city_index_is_the_worst_station_index(spark):
+    from airlayer.plans import aqi
+
+    folder = scale_dir("sf0.001")
+    stations = aqi.station_daily_air_quality_index(spark, folder).filter("meets_coverage")
+    cities = aqi.city_daily_air_quality_index(spark, folder)
+    want = {
+        (r["state"], r["city"], r["date"]): r["m"]
+        for r in stations.groupBy("state", "city", "date").agg(F.max("aqi").alias("m")).collect()
+    }
+    got = {(r["state"], r["city"], r["date"]): r["aqi"] for r in cities.collect()}
+    assert got == want
+    assert all(0 <= v <= 500 for v in got.values())
