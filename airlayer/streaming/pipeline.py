@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.operators import enrich, rollups
+from airlayer.plans.audits import table_profile
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
 from airlayer.streaming.store import LayerStore, read_snapshot, replace_table
@@ -105,3 +106,19 @@ def layer_row_counts(spark: SparkSession, store: LayerStore) -> DataFrame:
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+def layer_profiles(spark: SparkSession, store: LayerStore) -> DataFrame:
+    """Columns, files, rows and bytes of every layer table, with its comment
+    and layer tag."""
+    out = None
+    for name in LAYER_TABLES:
+        described = store.description(spark, name) or {}
+        props = described.get("properties", {})
+        one = table_profile(read_layer_table(spark, store, name), name).select(
+            "*",
+            F.lit(described.get("comment")).cast("string").alias("comment"),
+            F.lit(props.get("quality")).cast("string").alias("quality"),
+        )
+        out = one if out is None else out.unionByName(one)
+    return out
