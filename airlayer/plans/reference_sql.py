@@ -662,3 +662,16 @@ STATION_READING_HEAVY_HITTERS_SQL = f"""
 SELECT state, city, station, count(*) AS approx_count FROM ({UNIFIED_SQL})
 GROUP BY ALL ORDER BY approx_count DESC, state NULLS FIRST, city NULLS FIRST, station NULLS FIRST LIMIT 20
 """
+
+# Index of exported documents: first versions that are objects with records.
+LANDING_JSON_EXPORT_SQL = f"""
+SELECT path AS source_path, strftime(modification_time, '%Y') AS year, strftime(modification_time, '%m') AS month,
+       strftime(modification_time, '%d') AS day, strftime(modification_time, '%Y%m%d_%H%M%S') AS file_stamp,
+       CAST(json_array_length(content, '$.records') AS INTEGER) AS record_count
+FROM ({FIRST_DOCUMENTS_SQL})
+WHERE json_type(content, '$.records') = 'ARRAY' AND json_array_length(content, '$.records') > 0
+"""
+
+BRONZE_STATIONS_SQL = """
+SELECT file_name, state, city, station_location, source_file, landed_at FROM station_registry
+"""

@@ -90,3 +90,13 @@ def test_more_plans_match_reference_sql(spark, scale, plan, sql):
     folder = scale_dir(scale)
     df = plan(spark, folder)
     assert_same_rows(df, duck(folder), sql, ignore=CLOCKS)
+
+
+def test_export_index_matches_reference_sql(spark, tmp_path):
+    from airlayer.sources.raw import read_raw
+    from airlayer.streaming.export import export_documents
+
+    folder = scale_dir("sf0.001")
+    index = export_documents(read_raw(spark, folder).landing, str(tmp_path / "export"))
+    assert_same_rows(index, duck(folder), ref.LANDING_JSON_EXPORT_SQL)
+    assert_same_rows(archive.bronze_station_table(spark, folder), duck(folder), ref.BRONZE_STATIONS_SQL)
