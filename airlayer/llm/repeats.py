@@ -40,7 +40,9 @@ def reach(at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per anchor: hashes of its gram and of its surroundings, and its place."""
+    """The anchors of each text: hashes of their gram and surroundings, and where
+    they are.  Equal anchors of one text share a row, so a text that repeats one
+    line over and over gives few."""
     for batch in batches:
         found = []
         for key, text in zip(batch.column("row_key").to_pylist(), batch.column("text")):
@@ -50,10 +52,17 @@ def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at, grams = anchors(prefix)
                 start, end = reach(at, len(data))
                 around = range_hashes(prefix, start, end) + (at - start).astype(np.uint64)
-                found.append((grams.view(np.int64), around.view(np.int64), np.full(len(at), key), at))
-        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 4
+                order = np.lexsort((around, grams))
+                grams, around = grams[order], around[order]
+                new = np.append(True, (grams[1:] != grams[:-1]) | (around[1:] != around[:-1]))
+                sizes = np.diff(np.append(np.flatnonzero(new), len(at)))
+                keys = np.full(len(sizes), key)
+                found.append((grams[new].view(np.int64), around[new].view(np.int64), keys, sizes, at[order]))
+        columns = [np.concatenate(c) for c in zip(*found)] if found else [np.empty(0, np.int64)] * 5
+        *hashes, sizes, at = columns
+        places = pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), at.astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns], names=["gram", "around", "row_key", "at"]
+            [*(pa.array(c, pa.int64()) for c in hashes), places], names=["gram", "around", "row_key", "at"]
         )
 
 
@@ -142,19 +151,19 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
     gram, same = Window.partitionBy("gram"), Window.partitionBy("gram", "around")
     found = cut_lineage(
         texts.select("row_key", "text")
-        .mapInArrow(anchor_rows, "gram long, around long, row_key long, at long")
+        .mapInArrow(anchor_rows, "gram long, around long, row_key long, at array<int>")
         .repartition("gram")
-        .withColumn("same", F.count("*").over(same))
-        .withColumn("place", F.row_number().over(same.orderBy("row_key", "at")))
-        .withColumn("total", F.count("*").over(gram))
+        .withColumn("same", F.sum(F.size("at")).over(same))
+        .withColumn("place", F.row_number().over(same.orderBy("row_key")))
+        .withColumn("total", F.sum(F.size("at")).over(gram))
         .withColumn("kinds", F.sum((F.col("place") == 1).cast("long")).over(gram))
         .where("total > 1")
     )
-    whole = found.where("same > 1").select(
-        "row_key", F.greatest(F.col("at") - PLACES + 1, F.lit(0)).alias("start"), (F.col("at") + LENGTH).alias("end")
+    whole = found.where("same > 1").select("row_key", F.explode("at").alias("at")).selectExpr(
+        "row_key", f"greatest(at - {PLACES - 1}, 0L) as start", f"at + {LENGTH}L as end"
     )
     asked = found.where("kinds > 1 and place = 1").groupBy("row_key").agg(
-        F.collect_list(F.struct("gram", "around", "at", "kinds")).alias("anchors")
+        F.collect_list(F.struct("gram", "around", F.col("at")[0].cast("long").alias("at"), "kinds")).alias("anchors")
     )
     fields = "gram long, around long, at long, kinds long, start long, near binary"
     fetched = computed(
