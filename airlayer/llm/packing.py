@@ -9,6 +9,7 @@ over at its end makes shorter sequences of power-of-two lengths.
 
 from __future__ import annotations
 
+import functools
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -22,40 +23,50 @@ from airlayer.llm.common import read_table, spread
 
 CAPACITY = 2048
 END_ID = 1
-#: Distinct word chunks whose ids a task remembers at a time.
-REMEMBERED = 1_000_000
+#: Distinct word chunks whose ids a worker remembers at a time.
+REMEMBERED = 600_000
 
 PIECE_FIELDS = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
+@functools.cache
 def word_encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit integers.
 
     The byte-level vocabulary never joins tokens over a single space between
     two visible characters, so the chunks between such spaces are encoded once
-    and remembered.  Texts with other white space around a space are encoded
+    and remembered by the worker, across its tasks.  Texts with other white space around a space are encoded
     whole.  Strings of special tokens are ordinary text.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
     known: dict[str, bytes] = {}
 
     def ids(text: str) -> bytes:
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def parted(chunk: str) -> bool:
+        return bool(chunk) and not chunk[0].isspace() and not chunk[-1].isspace()
+
     def encode(text: str) -> bytes:
-        chunks = text.split(" ")
-        if any(not c or c[0].isspace() or c[-1].isspace() for c in set(chunks)):
+        first, *rest = text.split(" ")
+        new = [chunk for chunk in set(rest) if chunk not in known]
+        if rest and not (parted(first) and all(map(parted, new))):
             return ids(text)
         if len(known) > REMEMBERED:
             known.clear()
-        first, rest = chunks[0], chunks[1:]
-        for chunk in set(rest).difference(known):
-            known[chunk] = ids(" " + chunk)
+            new = list(set(rest))
+        if new:
+            # A chunk's first token alone begins with a space, which shows where to part them.
+            found = ids(" " + " ".join(new))
+            starts = 4 * np.flatnonzero(spaced[np.frombuffer(found, "<u4")])
+            known.update(zip(new, (found[a:b] for a, b in zip(starts, [*starts[1:], len(found)]))))
         return ids(first) + b"".join(map(known.__getitem__, rest))
 
     return encode
