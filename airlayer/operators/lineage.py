@@ -18,6 +18,8 @@ def work_root(spark) -> str:
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local") or "local-cluster" in spark.sparkContext.master:
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="airlayer-")
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

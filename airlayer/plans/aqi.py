@@ -51,10 +51,14 @@ def band_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+#: What stations send for a missing measure.
+FILL_VALUE = -999
+
+
 def daily_index(fact: DataFrame) -> DataFrame:
     level = F.col("pollutant_avg")
     usable = fact.filter(
-        F.col("observation_time").isNotNull() & level.isNotNull() & ~F.isnan(level)
+        F.col("observation_time").isNotNull() & level.isNotNull() & ~F.isnan(level) & (level != FILL_VALUE)
         & F.col("pollutant_id").isin(*CONCENTRATION_BANDS)
     )
     means = usable.groupBy("state", "city", "station", F.to_date("observation_time").alias("date"), "pollutant_id").agg(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlayer.operators.lineage import cut_lineage
+from airlayer.plans.aqi import FILL_VALUE
 from airlayer.plans.archive import SILVER_MEASURES, silver_archive
 from airlayer.plans.series import hourly_series
 
@@ -106,5 +107,7 @@ def impute(featured: DataFrame) -> DataFrame:
 def archive_gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
     # The featured table feeds five model fits and their scoring; it is
     # materialised once in the shared checkpoint folder.
-    featured = cut_lineage(with_features(station_hours(hourly_series(silver_archive(spark, folder)))))
+    # Fill values are gaps, too.
+    measured = silver_archive(spark, folder).where(F.col("pollutant_avg") != FILL_VALUE)
+    featured = cut_lineage(with_features(station_hours(hourly_series(measured))))
     return impute(featured)

@@ -48,6 +48,10 @@ def lines_of_files(raw: DataFrame, archive_root: str) -> DataFrame:
     ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")
 
 
+#: What every station-mapping file holds, and how many columns one may have.
+STATION_COLUMNS = ("file_name", "state", "city", "station_location")
+MOST_STATION_COLUMNS = 64
+
 ARCHIVE_PATTERN = "*.[cC][sS][vV]"
 
 
@@ -68,17 +72,36 @@ def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = AR
 
 def station_file_rows(spark: SparkSession, stations_root: str) -> DataFrame:
     """Station-mapping CSV rows, read as text columns, with their source file."""
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stations_root)
+    return station_rows_of_files(raw)
+
+
+def station_rows_of_files(raw: DataFrame) -> DataFrame:
+    """Station rows of ``binaryFile`` rows (batch or streaming), by header name.
+
+    Columns may stand in any order and files may have more of them; those
+    are kept by name in ``other_columns``.  Blank lines are no rows.
+    """
+    cells = ", ".join(f"c{i} string" for i in range(MOST_STATION_COLUMNS))
+
+    def parsed(line: str) -> F.Column:
+        row = F.from_csv(F.col(line), cells)
+        return F.array(*[row[f"c{i}"] for i in range(MOST_STATION_COLUMNS)])
+
+    lines = F.split(F.regexp_replace(F.col("content").cast("string"), "^\ufeff", ""), r"\r?\n")
     rows = (
-        spark.read.option("header", "true")
-        .option("inferSchema", "false")
-        .option("recursiveFileLookup", "true")
-        .csv(stations_root)
+        raw.select("path", "modificationTime", lines.alias("lines"))
+        .withColumn("first", F.col("lines")[0])
+        .withColumn("line", F.explode(F.expr("slice(lines, 2, size(lines))")))
+        .where(F.trim("line") != "")
+        .withColumn("names", F.transform(parsed("first"), lambda name: F.trim(name)))
+        .withColumn("cells", parsed("line"))
     )
+    named = F.map_from_entries(F.filter(F.arrays_zip("names", "cells"), lambda x: x["names"] != ""))
+    rows = rows.withColumn("named", named)
     return rows.select(
-        "file_name",
-        "state",
-        "city",
-        "station_location",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        *[F.col("named")[name].alias(name) for name in STATION_COLUMNS],
+        F.col("path").alias("source_file"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.map_filter("named", lambda name, _: ~name.isin(*STATION_COLUMNS)).alias("other_columns"),
     )

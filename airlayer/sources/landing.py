@@ -58,9 +58,15 @@ def path_versions(listing: DataFrame, keep: str = "earliest") -> DataFrame:
 
 
 def json_object(content: Column) -> Column:
-    """VARIANT of the text when it is exactly one JSON object, else null."""
+    """VARIANT of the text when it is exactly one JSON object, else null.
+
+    The parser stops after the first value, so the text is parsed inside an
+    array with an end mark: anything else between the two shows.
+    """
     looks_like_object = content.rlike(_OBJECT_START) & content.rlike(_OBJECT_END)
-    return F.when(looks_like_object, F.try_parse_json(content))
+    parsed = F.try_parse_json(F.concat(F.lit("["), content, F.lit(',"end"]')))
+    alone = (F.try_variant_get(parsed, "$[1]", "string") == "end") & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+    return F.when(looks_like_object & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def parse_documents(listing: DataFrame) -> DataFrame:

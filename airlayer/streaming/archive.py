@@ -21,7 +21,7 @@ from airlayer.plans.archive import (
 )
 from airlayer.operators.reshape import drop_missing, to_tall
 from airlayer.sources.archive import FROM_DATE
-from airlayer.sources.files import ARCHIVE_PATTERN, lines_of_files
+from airlayer.sources.files import ARCHIVE_PATTERN, lines_of_files, station_rows_of_files
 from airlayer.streaming.live import BINARY_FILE_SCHEMA
 from airlayer.streaming.quarantine import quarantine_lines
 from airlayer.streaming.store import (
@@ -73,20 +73,13 @@ def archive_folder_stream(spark: SparkSession, archive_root: str, pattern: str =
 
 def station_folder_stream(spark: SparkSession, stations_root: str) -> DataFrame:
     """Stream of station-mapping CSV rows from their folder, with lineage."""
-    rows = (
-        spark.readStream.schema("file_name string, state string, city string, station_location string")
-        .option("header", "true")
+    raw = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .csv(stations_root)
-    )
-    return rows.select(
-        "file_name",
-        "state",
-        "city",
-        "station_location",
-        F.col("_metadata.file_path").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        .load(stations_root)
     )
+    return station_rows_of_files(raw)
 
 
 def _append_as_landed(store: LayerStore, name: str):

@@ -41,13 +41,18 @@ def hourly_windows(silver: DataFrame, lateness: str = ALLOWED_LATENESS) -> DataF
     )
 
 
-def refresh_hourly_windows(spark: SparkSession, store: LayerStore, max_files: int | None = None) -> None:
+def refresh_hourly_windows(spark: SparkSession, store: LayerStore) -> None:
+    """Append finished windows.
+
+    Every silver file spans many observation times, so all new files are read
+    together; in smaller bites the first would close the windows of the rest.
+    """
     target = store.table(HOURLY_WINDOWS)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, target, batch_id)
 
-    writer = hourly_windows(silver_stream(spark, store, max_files)).writeStream.outputMode("append").foreachBatch(run)
+    writer = hourly_windows(silver_stream(spark, store)).writeStream.outputMode("append").foreachBatch(run)
     run_until_caught_up(writer, store.checkpoint(HOURLY_WINDOWS))
 
 
