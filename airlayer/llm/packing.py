@@ -10,12 +10,14 @@ over at its end makes shorter sequences of power-of-two lengths.
 from __future__ import annotations
 
 import functools
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,8 +25,8 @@ from airlayer.llm.common import read_table, spread
 
 CAPACITY = 2048
 END_ID = 1
-#: Distinct word chunks whose ids a worker remembers at a time.
-REMEMBERED = 600_000
+#: How the vocabulary parts a text before merging bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 PIECE_FIELDS = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -32,44 +34,23 @@ PIECE_FIELDS = (
 
 
 @functools.cache
-def word_encoder(path: str) -> Callable[[str], bytes]:
+def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit integers.
 
-    The byte-level vocabulary never joins tokens over a single space between
-    two visible characters, so the chunks between such spaces are encoded once
-    and remembered by the worker, across its tasks.  Texts with other white space around a space are encoded
-    whole.  Strings of special tokens are ordinary text.
+    The byte-level vocabulary is read from its tokenizer file and applied by the
+    faster of two equal encoders: a merge's id is also its rank.  Strings of
+    special tokens are ordinary text.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
-    spaced[[i for token, i in tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
-    known: dict[str, bytes] = {}
-
-    def ids(text: str) -> bytes:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def parted(chunk: str) -> bool:
-        return bool(chunk) and not chunk[0].isspace() and not chunk[-1].isspace()
-
-    def encode(text: str) -> bytes:
-        first, *rest = text.split(" ")
-        new = [chunk for chunk in set(rest) if chunk not in known]
-        if rest and not (parted(first) and all(map(parted, new))):
-            return ids(text)
-        if len(known) > REMEMBERED:
-            known.clear()
-            new = list(set(rest))
-        if new:
-            # A chunk's first token alone begins with a space, which shows where to part them.
-            found = ids(" " + " ".join(new))
-            starts = 4 * np.flatnonzero(spaced[np.frombuffer(found, "<u4")])
-            known.update(zip(new, (found[a:b] for a, b in zip(starts, [*starts[1:], len(found)]))))
-        return ids(first) + b"".join(map(known.__getitem__, rest))
-
-    return encode
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    # Visible Latin-1 characters stand for their own byte, later ones for the rest in order.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [byte for byte in range(256) if byte not in visible]
+    byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= set(byte_of)}
+    ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
+    encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
@@ -130,7 +111,7 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACIT
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = word_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
+        encode, end = text_encoder(tokenizer), np.array([END_ID], "<u4").tobytes()
         bins = ClassBins(TaskContext.get().partitionId() << 40, capacity)
         for batch in batches:
             out = []
