@@ -56,13 +56,17 @@ class Forest:
         return np.hstack([vectors, np.sqrt(rest)[:, None]])
 
     def grow(self, rows: np.ndarray, smallest: int) -> int:
-        """Split at the median along the line between two random rows."""
+        """Split at the median along the line between two random rows.
+
+        Every leaf keeps more rows than a query asks for, so one leaf is enough
+        for a full answer and a small table is a single leaf.
+        """
         if len(rows) > smallest:
             one, other = rows[self.random.choice(len(rows), 2, replace=False)]
             along = rows @ (one - other)
             middle = float(np.median(along))
             right = along > middle
-            if 0 < right.sum() < len(rows):
+            if NEIGHBOURS < right.sum() < len(rows) - NEIGHBOURS:
                 node = len(self.planes)
                 self.planes.append(one - other)
                 self.offsets.append(middle)
