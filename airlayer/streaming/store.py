@@ -67,10 +67,6 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored table, or None when nothing was written yet."""
     if not _exists(spark, path):
@@ -117,21 +113,24 @@ def replace_table(df: DataFrame, path: str) -> str:
     return folder
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed version of a snapshot table."""
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders under ``path`` whose write was committed, in order."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return None
-    versions = sorted(
-        st.getPath().toString()
+        return []
+    return sorted(
+        st.getPath().getName()
         for st in fs.listStatus(root)
-        if st.isDirectory()
-        and st.getPath().getName().startswith(SNAPSHOT_PREFIX)
-        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        if st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
     )
-    return versions[-1] if versions else None
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed version of a snapshot table."""
+    versions = [name for name in committed_folders(spark, path) if name.startswith(SNAPSHOT_PREFIX)]
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
