@@ -18,7 +18,7 @@ SERIES_KEY = ("state", "city", "station", "pollutant_id")
 # Values at or below this are instrument fill values, not measurements.
 SENTINEL_LEVEL = -999.0
 
-# A value repeated over this many consecutive present hours is stuck.
+# A value repeated over this many hours in a row, with no hour missing, is stuck.
 STUCK_HOURS = 6
 
 # A value further than this many standard deviations from the trailing day is a spike.
@@ -42,6 +42,7 @@ def row_faults(fact: DataFrame) -> DataFrame:
 
 
 def series_faults(fact: DataFrame) -> DataFrame:
+    """Stuck runs, every reading of them flagged, and spikes."""
     level = F.col("pollutant_avg")
     hourly = (
         fact.filter(
@@ -54,24 +55,29 @@ def series_faults(fact: DataFrame) -> DataFrame:
         .agg(F.avg("pollutant_avg").alias("value"))
     )
     order = Window.partitionBy(*SERIES_KEY).orderBy("observation_time")
-    run = order.rowsBetween(-(STUCK_HOURS - 1), 0)
     trailing = (
         Window.partitionBy(*SERIES_KEY)
         .orderBy(F.unix_micros("observation_time"))
         .rangeBetween(-(24 * _HOUR_US), -1)
     )
-    scored = hourly.select(
+    timed = hourly.withColumn("_hour", F.floor(F.unix_micros("observation_time") / _HOUR_US))
+    continues = (F.col("value") == F.lag("value").over(order)) & (F.col("_hour") - F.lag("_hour").over(order) <= 1)
+    marked = timed.select(
         *SERIES_KEY,
         "observation_time",
         "value",
-        F.count("value").over(run).alias("_n"),
-        F.min("value").over(run).alias("_lo"),
-        F.max("value").over(run).alias("_hi"),
+        "_hour",
+        F.when(continues, 0).otherwise(1).alias("_starts"),
         F.avg("value").over(trailing).alias("_mean"),
         F.stddev_samp("value").over(trailing).alias("_sd"),
         F.count("value").over(trailing).alias("_m"),
     )
-    stuck = (F.col("_n") == STUCK_HOURS) & (F.col("_lo") == F.col("_hi"))
+    # Runs lie within a series, so this window needs no further shuffle.
+    run = Window.partitionBy(*SERIES_KEY, "_run")
+    scored = marked.withColumn("_run", F.sum("_starts").over(order)).withColumn(
+        "_hours", F.max("_hour").over(run) - F.min("_hour").over(run) + 1
+    )
+    stuck = F.col("_hours") >= STUCK_HOURS
     spike = (
         (F.col("_m") >= SPIKE_MIN_POINTS)
         & (F.col("_sd") > 0)
