@@ -59,9 +59,13 @@ def geography_dimension(live: DataFrame) -> DataFrame:
 
     Rows with both coordinates are ranked by observation time (null earliest),
     then latitude, then longitude; the top row's pair is kept, so both values
-    always come from one reading.
+    always come from one reading.  Readings are first reduced to one row per
+    station and pair by a hash aggregate, so only those few rows are sorted.
     """
     complete = live.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    pairs = complete.groupBy("state", "city", "station", "latitude", "longitude").agg(
+        F.max("observation_time").alias("observation_time")
+    )
     best = F.max(
         F.struct(
             F.col("observation_time").alias("t"),
@@ -69,7 +73,7 @@ def geography_dimension(live: DataFrame) -> DataFrame:
             F.col("longitude").alias("lon"),
         )
     )
-    return complete.groupBy("state", "city", "station").agg(best.alias("_best")).select(
+    return pairs.groupBy("state", "city", "station").agg(best.alias("_best")).select(
         "state",
         "city",
         "station",

@@ -23,6 +23,9 @@ GOLD_CITY_DAILY = "gold_city_daily_summary"
 GOLD_STATE_RANKING = "gold_state_ranking"
 GOLD_UNIFIED = "gold_unified_telemetry"
 GOLD_STATION_DAILY = "gold_station_daily"
+GOLD_GEOGRAPHY = "gold_geography_dimension"
+GOLD_BACKFILLED = "gold_backfilled_telemetry"
+LIVE_QUARANTINE = "quarantine_live_files"
 
 # Layer tables in refresh order.
 LAYER_TABLES = (
@@ -51,6 +54,9 @@ LAYER_DESCRIPTIONS = {
     GOLD_STATE_RANKING: ("States ranked by the mean of all their live readings", "gold"),
     GOLD_UNIFIED: ("Live and archive readings stacked by column name", "gold"),
     GOLD_STATION_DAILY: ("Daily mean and maximum per station, coordinates and pollutant", "gold"),
+    GOLD_GEOGRAPHY: ("The latest complete coordinate pair of each live station", "gold"),
+    GOLD_BACKFILLED: ("Unified readings with missing coordinates filled from the geography", "gold"),
+    LIVE_QUARANTINE: ("Ingested live files that are not one JSON object", "bronze"),
 }
 
 
@@ -64,7 +70,7 @@ class Arrivals:
 
 
 def refresh_snapshots(spark: SparkSession, store: LayerStore) -> None:
-    """Recompute the gold snapshot tables from stored silver and replace them."""
+    """Recompute the snapshot tables from the stored layers and replace them."""
     silver_live = live.silver_live_table(spark, store)
     silver_archive = arch.silver_archive_table(spark, store)
     replace_table(rollups.daily_city_summary(silver_live), store.table(GOLD_CITY_DAILY))
@@ -72,6 +78,14 @@ def refresh_snapshots(spark: SparkSession, store: LayerStore) -> None:
     replace_table(enrich.unify(silver_live, silver_archive), store.table(GOLD_UNIFIED))
     unified = read_snapshot(spark, store.table(GOLD_UNIFIED))
     replace_table(rollups.daily_station_rollup(unified), store.table(GOLD_STATION_DAILY))
+    replace_table(enrich.geography_dimension(silver_live), store.table(GOLD_GEOGRAPHY))
+    geography = read_snapshot(spark, store.table(GOLD_GEOGRAPHY))
+    replace_table(enrich.backfill_coordinates(unified, geography), store.table(GOLD_BACKFILLED))
+    corrupt = spark.read.parquet(store.table(live.BRONZE_LIVE)).filter(F.col("document").isNull())
+    replace_table(
+        corrupt.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modification_time"), "length"),
+        store.table(LIVE_QUARANTINE),
+    )
 
 
 def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> None:
@@ -87,7 +101,15 @@ def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> N
         store.describe(spark, name, comment, {"quality": layer})
 
 
-SNAPSHOT_TABLES = (GOLD_CITY_DAILY, GOLD_STATE_RANKING, GOLD_UNIFIED, GOLD_STATION_DAILY)
+SNAPSHOT_TABLES = (
+    GOLD_CITY_DAILY,
+    GOLD_STATE_RANKING,
+    GOLD_UNIFIED,
+    GOLD_STATION_DAILY,
+    GOLD_GEOGRAPHY,
+    GOLD_BACKFILLED,
+    LIVE_QUARANTINE,
+)
 
 
 def read_layer_table(spark: SparkSession, store: LayerStore, name: str) -> DataFrame:
@@ -109,10 +131,10 @@ def layer_row_counts(spark: SparkSession, store: LayerStore) -> DataFrame:
 
 
 def layer_profiles(spark: SparkSession, store: LayerStore) -> DataFrame:
-    """Columns, files, rows and bytes of every layer table, with its comment
+    """Columns, files, rows and bytes of every stored table, with its comment
     and layer tag."""
     out = None
-    for name in LAYER_TABLES:
+    for name in LAYER_DESCRIPTIONS:
         described = store.description(spark, name) or {}
         props = described.get("properties", {})
         one = table_profile(read_layer_table(spark, store, name), name).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
-from airlayer.streaming.pipeline import Arrivals, layer_profiles, layer_row_counts, refresh_all
+from airlayer.streaming.pipeline import Arrivals, layer_profiles, layer_row_counts, read_layer_table, refresh_all
 from airlayer.streaming.store import LayerStore
 from tests.fixture import write_fixture
 
@@ -35,3 +35,11 @@ def test_refresh_all_layers_twice(spark, tmp_path):
     profiles = {r["table_name"]: r for r in layer_profiles(spark, store).collect()}
     assert profiles["silver_live"]["quality"] == "silver"
     assert profiles["gold_unified_telemetry"]["row_count"] == 12
+
+    pairs = {r["station"]: (r["latitude"], r["longitude"]) for r in read_layer_table(spark, store, "gold_geography_dimension").collect()}
+    assert pairs == {"Alpha": (28.6, 77.2), "Gamma": (25.6, 85.1), "Kappa": (9.9, 76.3)}
+    filled = read_layer_table(spark, store, "gold_backfilled_telemetry")
+    assert filled.count() == 12
+    assert filled.filter("station = 'Alpha' and latitude is null").count() == 0
+    corrupt = read_layer_table(spark, store, "quarantine_live_files").collect()
+    assert [r["path"][-20:] for r in corrupt] == ["0901_133000_n00.json"]
