@@ -77,12 +77,13 @@ def bronze_station_table(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_stations(read_raw(spark, folder).registry)
 
 
-def file_dimension(lines: DataFrame, stations: DataFrame, as_of: bool = False) -> DataFrame:
+def file_dimension(lines: DataFrame, stations: DataFrame, as_of: bool = False, late: bool = False) -> DataFrame:
     """Per archive file and matching registry row: header names and station details.
 
     Files whose key has no registry row vanish; a key listed n times gives n
     rows.  With ``as_of`` a registry row only matches files that landed at or
-    after it, as an incremental ingest would have seen them.
+    after it, as an incremental ingest would have seen them; with ``late`` it
+    only matches the files that landed before it, which such an ingest missed.
     """
     headers = archive_headers(lines).select(
         "file_path",
@@ -100,6 +101,8 @@ def file_dimension(lines: DataFrame, stations: DataFrame, as_of: bool = False) -
     cond = headers["file_key"] == reg["file_name"]
     if as_of:
         cond = cond & (reg["station_landed_at"] <= headers["file_landed_at"])
+    if late:
+        cond = cond & (reg["station_landed_at"] > headers["file_landed_at"])
     return join_dimension(headers, reg, cond).select(
         "file_path", "names", "state", "city", "station"
     )
@@ -126,13 +129,16 @@ def joined_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return join_dimension(body, files, "file_path")
 
 
-def wide_readings(joined: DataFrame, measures: Sequence[str] = SILVER_MEASURES) -> DataFrame:
+def wide_readings(
+    joined: DataFrame, measures: Sequence[str] = SILVER_MEASURES, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per joined line with a typed column per measure.
 
     ``joined`` carries ``positions`` for From Date followed by the measures.
     """
     cells, pos = F.col("cells"), F.col("positions")
     return joined.select(
+        *keep,
         "state",
         "city",
         "station",
@@ -147,13 +153,18 @@ def silver_from_lines(
     processed_at: Column | None = None,
     measures: Sequence[str] = SILVER_MEASURES,
     as_of: bool = False,
+    late: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Silver archive rows: join, type, unpivot, drop null measures."""
+    """Silver archive rows: join, type, unpivot, drop null measures.
+
+    ``keep`` names columns of the lines, such as ``file_path``, to put in front.
+    """
     stamp = processed_at if processed_at is not None else F.current_timestamp()
-    files = with_positions(file_dimension(lines, stations, as_of), (FROM_DATE, *measures))
-    wide = wide_readings(joined_lines(lines, files), measures)
-    tall = to_tall(wide, ["state", "city", "station", "observation_time"], list(measures))
-    return drop_missing(tall).withColumn("silver_processed_at", stamp).select(*SILVER_ARCHIVE_COLUMNS)
+    files = with_positions(file_dimension(lines, stations, as_of, late), (FROM_DATE, *measures))
+    wide = wide_readings(joined_lines(lines, files), measures, keep)
+    tall = to_tall(wide, [*keep, "state", "city", "station", "observation_time"], list(measures))
+    return drop_missing(tall).withColumn("silver_processed_at", stamp).select(*keep, *SILVER_ARCHIVE_COLUMNS)
 
 
 def silver_all_measures_from_lines(
@@ -200,3 +211,10 @@ def silver_archive_all_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Archive readings with every measure column the files carry."""
     raw = read_raw(spark, folder)
     return silver_all_measures_from_lines(raw.archive, bronze_stations(raw.registry))
+
+
+def archive_late_station_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver rows that incremental refreshes missed, as their station row landed
+    after the archive file; together with theirs they are all of silver."""
+    raw = read_raw(spark, folder)
+    return silver_from_lines(raw.archive, bronze_stations(raw.registry), late=True, keep=("file_path",))

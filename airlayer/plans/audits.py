@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlayer.functions.names import fold_name
 from airlayer.functions.numbers import round_half_up
 from airlayer.functions.paths import file_key, landing_keys, partition_value, poll_time_from_name
 from airlayer.functions.times import ARCHIVE_TIME_FORMAT, format_regex
@@ -307,11 +308,6 @@ def station_dimension_current(spark: SparkSession, folder: str) -> DataFrame:
     return station_dimension(read_raw(spark, folder).registry)
 
 
-def _fold(c: F.Column) -> F.Column:
-    """Trim surrounding white space (any Unicode space) and lower-case."""
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
-
-
 def station_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Live and registry spellings of one station that differ only in spaces or case."""
     live_names = silver_live(spark, folder).select(
@@ -324,8 +320,8 @@ def station_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
         F.col("city").alias("registry_city"),
         F.col("station_location").alias("registry_station"),
     ).distinct()
-    lf = live_names.select("*", *[_fold(F.col(c)).alias(f"_l{i}") for i, c in enumerate(("live_state", "live_city", "live_station"))])
-    rf = reg_names.select("*", *[_fold(F.col(c)).alias(f"_r{i}") for i, c in enumerate(("registry_state", "registry_city", "registry_station"))])
+    lf = live_names.select("*", *[fold_name(F.col(c)).alias(f"_l{i}") for i, c in enumerate(("live_state", "live_city", "live_station"))])
+    rf = reg_names.select("*", *[fold_name(F.col(c)).alias(f"_r{i}") for i, c in enumerate(("registry_state", "registry_city", "registry_station"))])
     cond = (F.col("_l0") == F.col("_r0")) & (F.col("_l1") == F.col("_r1")) & (F.col("_l2") == F.col("_r2"))
     same = (
         F.col("live_state").eqNullSafe(F.col("registry_state"))

@@ -17,7 +17,7 @@ from airlayer.functions.paths import partition_value
 from airlayer.sources.files import relative_path
 from airlayer.plans.gold import critical_alerts
 from airlayer.plans.live import SILVER_LIVE_COLUMNS, readings_from_bronze
-from airlayer.sources.landing import normalize_listing, parse_documents, path_versions
+from airlayer.sources.landing import json_object, normalize_listing, parse_documents, path_versions
 from airlayer.streaming.store import (
     BATCH_COLUMN,
     LayerStore,
@@ -30,6 +30,7 @@ from airlayer.streaming.store import (
 LISTING_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content string"
 
 BRONZE_LIVE = "bronze_live"
+LIVE_QUARANTINE = "corrupt_landing_files"
 SILVER_LIVE = "silver_live"
 LIVE_QUALITY = "silver_live_quality"
 GOLD_ALERTS = "gold_critical_alerts"
@@ -80,11 +81,14 @@ def bronze_live_batch(spark: SparkSession, store: LayerStore):
 
     Bronze is partitioned by the landing folder's date, and a path never
     changes folder, so the check for earlier ingests reads only the dates the
-    batch touches rather than the whole history.
+    batch touches rather than the whole history.  Unreadable files are also
+    listed in the quarantine table, in every version that landed.
     """
-    target = store.table(BRONZE_LIVE)
+    target, quarantine = store.table(BRONZE_LIVE), store.table(LIVE_QUARANTINE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        corrupt = normalize_listing(batch).where(json_object(F.col("content")).isNull())
+        write_batch(corrupt.select("path", "modification_time", "length"), quarantine, batch_id)
         firsts = path_versions(normalize_listing(batch), "earliest").withColumn(
             POLL_DAY, poll_day(F.col("path"))
         ).persist()

@@ -17,15 +17,14 @@ from airlayer.operators import enrich, rollups
 from airlayer.plans.audits import table_profile
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
-from airlayer.streaming.store import LayerStore, read_snapshot, replace_table
+from airlayer.streaming.store import LayerStore, latest_snapshot, read_snapshot, replace_table
 
 GOLD_CITY_DAILY = "gold_city_daily_summary"
 GOLD_STATE_RANKING = "gold_state_ranking"
 GOLD_UNIFIED = "gold_unified_telemetry"
 GOLD_STATION_DAILY = "gold_station_daily"
-GOLD_GEOGRAPHY = "gold_geography_dimension"
-GOLD_BACKFILLED = "gold_backfilled_telemetry"
-LIVE_QUARANTINE = "quarantine_live_files"
+GOLD_GEOGRAPHY = "geography_dimension"
+GOLD_BACKFILLED = "backfill_coordinates"
 
 # Layer tables in refresh order.
 LAYER_TABLES = (
@@ -56,7 +55,8 @@ LAYER_DESCRIPTIONS = {
     GOLD_STATION_DAILY: ("Daily mean and maximum per station, coordinates and pollutant", "gold"),
     GOLD_GEOGRAPHY: ("The latest complete coordinate pair of each live station", "gold"),
     GOLD_BACKFILLED: ("Unified readings with missing coordinates filled from the geography", "gold"),
-    LIVE_QUARANTINE: ("Ingested live files that are not one JSON object", "bronze"),
+    live.LIVE_QUARANTINE: ("Landed live files that are not one JSON object, in every version", "bronze"),
+    arch.ARCHIVE_QUARANTINE: ("Archive lines with a wrong number of cells or a bad time, with the reason", "bronze"),
 }
 
 
@@ -81,11 +81,6 @@ def refresh_snapshots(spark: SparkSession, store: LayerStore) -> None:
     replace_table(enrich.geography_dimension(silver_live), store.table(GOLD_GEOGRAPHY))
     geography = read_snapshot(spark, store.table(GOLD_GEOGRAPHY))
     replace_table(enrich.backfill_coordinates(unified, geography), store.table(GOLD_BACKFILLED))
-    corrupt = spark.read.parquet(store.table(live.BRONZE_LIVE)).filter(F.col("document").isNull())
-    replace_table(
-        corrupt.select(F.col("source_file").alias("path"), F.col("landed_at").alias("modification_time"), "length"),
-        store.table(LIVE_QUARANTINE),
-    )
 
 
 def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> None:
@@ -97,8 +92,6 @@ def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> N
     arch.refresh_silver_archive(spark, store)
     live.refresh_gold_alerts(spark, store)
     refresh_snapshots(spark, store)
-    for name, (comment, layer) in LAYER_DESCRIPTIONS.items():
-        store.describe(spark, name, comment, {"quality": layer})
 
 
 SNAPSHOT_TABLES = (
@@ -108,7 +101,6 @@ SNAPSHOT_TABLES = (
     GOLD_STATION_DAILY,
     GOLD_GEOGRAPHY,
     GOLD_BACKFILLED,
-    LIVE_QUARANTINE,
 )
 
 
@@ -130,17 +122,33 @@ def layer_row_counts(spark: SparkSession, store: LayerStore) -> DataFrame:
     return counts
 
 
-def layer_profiles(spark: SparkSession, store: LayerStore) -> DataFrame:
-    """Columns, files, rows and bytes of every stored table, with its comment
-    and layer tag."""
+def publish_layers(spark: SparkSession, store: LayerStore, database: str) -> None:
+    """Make every layer table readable as ``database.name``.
+
+    The catalog keeps each table's comment, and its layer as property
+    ``quality``.  Snapshot tables move to a new folder on each refresh, so
+    publish again after one.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, (comment, layer) in LAYER_DESCRIPTIONS.items():
+        folder = latest_snapshot(spark, store.table(name)) if name in SNAPSHOT_TABLES else store.table(name)
+        spark.sql(
+            f"CREATE OR REPLACE VIEW `{database}`.`{name}` COMMENT '{comment}' "
+            f"TBLPROPERTIES ('quality' = '{layer}') AS SELECT * FROM parquet.`{folder}`"
+        )
+
+
+def layer_profiles(spark: SparkSession, store: LayerStore, database: str) -> DataFrame:
+    """Layer, comment, columns, rows, files and bytes of every published table."""
     out = None
     for name in LAYER_DESCRIPTIONS:
-        described = store.description(spark, name) or {}
-        props = described.get("properties", {})
+        published = f"`{database}`.`{name}`"
+        layer = spark.sql(f"SHOW TBLPROPERTIES {published} ('quality')").first()["value"]
         one = table_profile(read_layer_table(spark, store, name), name).select(
-            "*",
-            F.lit(described.get("comment")).cast("string").alias("comment"),
-            F.lit(props.get("quality")).cast("string").alias("quality"),
+            F.lit(layer).alias("layer"),
+            "table_name",
+            F.lit(spark.catalog.getTable(published).description).alias("table_comment"),
+            "column_count", "row_count", "file_count", F.col("total_bytes").alias("byte_count"),
         )
         out = one if out is None else out.unionByName(one)
     return out

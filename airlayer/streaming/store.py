@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
@@ -33,32 +32,6 @@ class LayerStore:
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 
-    def describe(self, spark: SparkSession, name: str, comment: str, properties: dict[str, str]) -> None:
-        """Record a table's comment and properties (such as its layer) in a
-        small ``_table.json`` beside its data, where catalogs keep them."""
-        doc = json.dumps({"table": name, "comment": comment, "properties": properties}, sort_keys=True)
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.table(name)}/_table.json")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        out = fs.create(path, True)
-        try:
-            out.write(bytearray(doc.encode("utf-8")))
-        finally:
-            out.close()
-
-    def description(self, spark: SparkSession, name: str) -> dict | None:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.table(name)}/_table.json")
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
-
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm

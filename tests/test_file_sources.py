@@ -90,16 +90,6 @@ def test_snapshots_read_the_newest_version(spark, tmp_path):
     assert read_snapshot(spark, target).count() == 7
 
 
-def test_table_descriptions_round_trip(spark, tmp_path):
-    from airlayer.streaming.store import LayerStore
-
-    store = LayerStore(str(tmp_path / "layers"))
-    spark.range(2).write.parquet(store.table("gold_x"))
-    store.describe(spark, "gold_x", "Two rows", {"quality": "gold"})
-    assert store.description(spark, "gold_x") == {"comment": "Two rows", "properties": {"quality": "gold"}, "table": "gold_x"}
-    assert spark.read.parquet(store.table("gold_x")).count() == 2
-
-
 def test_archive_folders_refresh_incrementally(spark, tmp_path):
     from airlayer.streaming import archive as arch
 

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
-from airlayer.streaming.pipeline import Arrivals, layer_profiles, layer_row_counts, read_layer_table, refresh_all
+from airlayer.streaming.pipeline import (
+    Arrivals,
+    layer_profiles,
+    layer_row_counts,
+    publish_layers,
+    read_layer_table,
+    refresh_all,
+)
 from airlayer.streaming.store import LayerStore
 from tests.fixture import write_fixture
 
@@ -32,14 +39,18 @@ def test_refresh_all_layers_twice(spark, tmp_path):
     refresh_all(spark, arrivals(), store)
     second = {r["table_name"]: r["row_count"] for r in layer_row_counts(spark, store).collect()}
     assert second == first
-    profiles = {r["table_name"]: r for r in layer_profiles(spark, store).collect()}
-    assert profiles["silver_live"]["quality"] == "silver"
+    publish_layers(spark, store, "air_test")
+    profiles = {r["table_name"]: r for r in layer_profiles(spark, store, "air_test").collect()}
+    assert len(profiles) == 14 and all(r["table_comment"] for r in profiles.values())
+    assert profiles["silver_live"]["layer"] == "silver"
     assert profiles["gold_unified_telemetry"]["row_count"] == 12
+    for name, row in profiles.items():
+        assert spark.table(f"air_test.{name}").count() == row["row_count"]
 
-    pairs = {r["station"]: (r["latitude"], r["longitude"]) for r in read_layer_table(spark, store, "gold_geography_dimension").collect()}
+    pairs = {r["station"]: (r["latitude"], r["longitude"]) for r in read_layer_table(spark, store, "geography_dimension").collect()}
     assert pairs == {"Alpha": (28.6, 77.2), "Gamma": (25.6, 85.1), "Kappa": (9.9, 76.3)}
-    filled = read_layer_table(spark, store, "gold_backfilled_telemetry")
+    filled = read_layer_table(spark, store, "backfill_coordinates")
     assert filled.count() == 12
     assert filled.filter("station = 'Alpha' and latitude is null").count() == 0
-    corrupt = read_layer_table(spark, store, "quarantine_live_files").collect()
+    corrupt = read_layer_table(spark, store, "corrupt_landing_files").collect()
     assert [r["path"][-20:] for r in corrupt] == ["0901_133000_n00.json"]
