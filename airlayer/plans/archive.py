@@ -69,6 +69,14 @@ def bronze_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Stored archive lines that aren't blank, each beside its file's name and header."""
+    known = archive_headers(headers).select("file_path", "header").dropDuplicates(["file_path"])
+    return join_dimension(lines.where(F.col("line").rlike(r"\S")), known, "file_path", "left").select(
+        "file_path", base_name("file_path").alias("file_name"), "line_no", "header", "line", "landed_at"
+    )
+
+
 def bronze_archive(spark: SparkSession, folder: str) -> DataFrame:
     return bronze_archive_lines(read_raw(spark, folder).archive)
 

@@ -100,6 +100,24 @@ def bronze_live_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def file_envelopes(bronze: DataFrame) -> DataFrame:
+    """One row per ingested file: its envelope fields and number of records.
+
+    All of them are null for a corrupt file.
+    """
+    doc = F.col("document")
+    fields = ("title", "status", "total", "count", "limit", "offset", "version", "updated_date")
+    records = records_of(doc)
+    return bronze.select(
+        "source_file",
+        "landed_at",
+        doc.isNull().alias("is_corrupt"),
+        *[field(doc, name, "bigint" if name in ("total", "count") else "string").alias(name) for name in fields],
+        F.when(records.isNotNull(), F.size(records)).alias("record_count"),
+        "bronze_ingested_at",
+    )
+
+
 def silver_live(spark: SparkSession, folder: str) -> DataFrame:
     """Live readings flattened, typed and rule-checked."""
     return silver_from_bronze(bronze_live(spark, folder))
