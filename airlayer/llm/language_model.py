@@ -105,6 +105,11 @@ class PairModel:
     def vocabulary(self) -> int:
         return int(self.starts[-1])
 
+    @property
+    def width(self) -> int:
+        """Numbers that can follow a word: all words and one for any unknown word."""
+        return self.vocabulary + 1
+
     def array(self, name: str) -> np.ndarray:
         return open_array(f"{self.folder}/{name}.npy")
 
@@ -127,17 +132,17 @@ class PairModel:
         return numbers, counts
 
     def pair_limits(self) -> np.ndarray:
-        return (self.starts[1:-1] * self.vocabulary).astype(np.uint64)
+        return (self.starts[1:-1] * self.width).astype(np.uint64)
 
     def pair_parts(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For sorted pairs, the probability of the pair itself and the weight that
-        its first word leaves to single words."""
+        its first word leaves to single words, unknown ones included."""
         seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
         edges = [0, *np.searchsorted(pairs, self.pair_limits()), len(pairs)]
         for shard, name in self.pairs.items():
             own = slice(edges[shard], edges[shard + 1])
             if own.start < own.stop:
-                first, second = np.divmod(pairs[own].astype(np.int64), self.vocabulary)
+                first, second = np.divmod(pairs[own].astype(np.int64), self.width)
                 first -= self.starts[shard]
                 pointers = Monotone(*(self.array(f"{name}-{part}") for part in Monotone.NAMES))
                 following = self.array(f"{name}-following")
@@ -196,12 +201,12 @@ def train(texts: DataFrame, folder: str, shards: int) -> PairModel:
         for _, tokens, _ in token_chunks(batches):
             distinct, which = np.unique(tokens, return_inverse=True)
             numbers = model.look_up(distinct)[0][which]
-            pairs = (numbers[:-1] * model.vocabulary + numbers[1:]).astype(np.uint64)
+            pairs = (numbers[:-1] * model.width + numbers[1:]).astype(np.uint64)
             yield shard_rows(*np.unique(pairs, return_counts=True), model.pair_limits())
 
     def store_pairs(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         pairs, counts = merged_shard(rows)
-        first, second = np.divmod(pairs.astype(np.int64), model.vocabulary)
+        first, second = np.divmod(pairs.astype(np.int64), model.width)
         first -= model.starts[key[0]]
         size = int(sizes[key[0]])
         totals = np.bincount(first, counts, size)
@@ -226,6 +231,20 @@ def train(texts: DataFrame, folder: str, shards: int) -> PairModel:
     return model
 
 
+def probabilities(model: PairModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token after the first: its count in training, and its probability
+    by itself and by the model.  All unknown words count as one."""
+    distinct, which = np.unique(tokens, return_inverse=True)
+    numbers, counts = (values[which] for values in model.look_up(distinct))
+    single = (counts[1:] + 1) / (model.tokens + model.vocabulary + 1)
+    known = np.flatnonzero(numbers[:-1] >= 0)
+    following = np.where(numbers < 0, model.vocabulary, numbers)[known + 1]
+    pairs, place = np.unique((numbers[known] * model.width + following).astype(np.uint64), return_inverse=True)
+    seen, rest = np.zeros(len(single)), np.ones(len(single))
+    seen[known], rest[known] = (values[place] for values in model.pair_parts(pairs))
+    return counts[1:], single, seen + rest * single
+
+
 def score_texts(texts: DataFrame, model: PairModel) -> DataFrame:
     """Add to ``texts`` (doc_id, held_out, text) the text's tokens, how many of
     them training has seen, and its log10 probability by single words and by
@@ -233,18 +252,11 @@ def score_texts(texts: DataFrame, model: PairModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, tokens, sizes in token_chunks(batches):
-            distinct, which = np.unique(tokens, return_inverse=True)
-            numbers, counts = (values[which] for values in model.look_up(distinct))
-            single = (counts[1:] + 1) / (model.tokens + model.vocabulary + 1)
-            both = np.flatnonzero((numbers[:-1] >= 0) & (numbers[1:] >= 0))
-            seen, rest = np.zeros(len(single)), np.ones(len(single))
-            pairs = (numbers[both] * model.vocabulary + numbers[both + 1]).astype(np.uint64)
-            pairs, place = np.unique(pairs, return_inverse=True)
-            seen[both], rest[both] = (values[place] for values in model.pair_parts(pairs))
+            counts, single, modelled = probabilities(model, tokens)
             starts = np.cumsum(sizes) - sizes
             sums = [
                 np.add.reduceat(values, starts)
-                for values in ((counts[1:] > 0).astype(np.int64), np.log10(single), np.log10(seen + rest * single))
+                for values in ((counts > 0).astype(np.int64), np.log10(single), np.log10(modelled))
             ]
             yield pa.RecordBatch.from_arrays(
                 [
