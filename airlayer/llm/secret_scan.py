@@ -26,7 +26,9 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX_RUN = re.compile(r"[0-9a-f]{16,}")
 KEYWORDS = ("passw", "secret", "token", "apikey", "api_key")
 
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([^-]*+(?:-(?!----)[^-]*+)*+)-----END \1-----")
+ESCAPE = re.compile(r"\\+(?:u([0-9A-Fa-f]{4})|([nrt/\s]))")
+ARMOUR_HEADERS = re.compile(r"\s*(?:[A-Za-z][A-Za-z0-9-]*:[^\n]*\n\s*)+")
 SIGNED_TOKEN = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.([\w-]+)\.([\w-]*)", re.ASCII)
 BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{48,}={0,2}")
 LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
@@ -82,6 +84,19 @@ def is_key(data: bytes) -> bool:
     return bool(inner) and len(inner) >= 2 and inner[0][0] in (0x02, 0x30)
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a private key's armour lines holds a key.
+
+    Line breaks and other characters may be escaped, as in JSON and env files.
+    An encrypted key has no structure to check: its headers must say that it is
+    encrypted, and its base64 must be sound.
+    """
+    plain = ESCAPE.sub(lambda m: chr(int(m[1], 16)) if m[1] else "/" if m[2] == "/" else "\n", body)
+    headers = ARMOUR_HEADERS.match(plain)
+    data = decode64(plain[headers.end() :] if headers else plain)
+    return is_key(data) or bool(data and headers and re.search(r"Proc-Type:.*ENCRYPTED", headers[0]))
+
+
 def is_token_header(text: str) -> bool:
     """Whether a base64 part decodes to a JSON object that names its algorithm."""
     try:
@@ -106,7 +121,7 @@ def confirmed_spans(text: str) -> list[Span]:
     """Spans whose decoded content has the structure of a key or signed token."""
     spans = []
     if "-----BEGIN" in text:
-        spans += [(m.start(), "private_key", m.end()) for m in ARMOUR.finditer(text) if is_key(decode64(m[2]))]
+        spans += [(m.start(), "private_key", m.end()) for m in ARMOUR.finditer(text) if is_armoured_key(m[2])]
     if "eyJ" in text:
         spans += [(m.start(), "signed_token", m.end()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]
     spans += [(m.start(), "encoded_key", m.end()) for m in BASE64_RUN.finditer(text) if is_key(decode64(m[0]))]
