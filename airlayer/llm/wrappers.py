@@ -5,11 +5,12 @@ texts, and the streams of a host are aligned one after another into a wrapper:
 a regular expression without alternatives, in which what only some pages have
 is optional, what repeats is a repeated group, and texts are slots.  Each slot
 knows how much text it holds, how much of that is links, and whether it ever
-changes.  From this follows which slots are the article.
+changes.  From this follows which of a page's slots are its article.
 """
 
 from __future__ import annotations
 
+import functools
 import html
 import json
 import re
@@ -166,44 +167,65 @@ def is_aside(name: str) -> bool:
     return tag in ASIDE_TAGS or not (COMMENT_WORDS if tag == "article" else ASIDE_WORDS).isdisjoint(words)
 
 
-def article_slots(wrapper: dict) -> list[str]:
-    """Paths of the wrapper's slots that hold the article.
+def usual_lengths(wrapper: dict) -> dict[str, int]:
+    """For each path of the wrapper, how much text a page usually has there.
 
-    Within an article or main element that is all but the asides.  Without one,
-    the smallest group with most of the text is taken, less mere links and
-    texts that never change.
+    Mere links and texts that never change are left out.
     """
+    found: dict[str, int] = {}
 
-    def slots(node: dict, path: tuple[str, ...]) -> Iterator[tuple[tuple[str, ...], dict]]:
-        heads_article = node["name"] == "header" and any(p.startswith(("article", "main")) for p in path[:-1])
-        if heads_article or not is_aside(node["name"]):
-            if node["chars"]:
-                yield path, node
-            for part in node["parts"]:
-                yield from slots(part, (*path, part["name"]))
-
-    found = list(slots(wrapper, ()))
-    marked = [
-        path for path, _ in found if any(p.partition(".")[0] in ("article", "main") or ".main" in p for p in path)
-    ]
-    if marked:
-        return ["/".join(p) for p in marked]
-    alive = [
-        (path, node) for path, node in found
-        if 2 * node["linked"] <= node["chars"] and (node["slot"] or node["pages"] < TEMPLATE_PAGES)
-    ] or found
-    total, root = sum(node["chars"] for _, node in alive), ()
+    def visit(node: dict, path: tuple[str, ...]) -> None:
+        changes = node["slot"] or node["pages"] < TEMPLATE_PAGES
+        if node["chars"] and changes and 2 * node["linked"] <= node["chars"]:
+            name = "/".join(path)
+            found[name] = found.get(name, 0) + -(-node["chars"] // node["pages"])
+        for part in node["parts"]:
+            visit(part, (*path, part["name"]))
+
+    visit(wrapper, ())
+    return found
+
+
+def main_group(lengths: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
+    """Paths in the smallest group with most of the text."""
+    total, root = sum(lengths.values()), ()
     while True:
         inner: dict[tuple, int] = {}
-        for path, node in alive:
+        for path, length in lengths.items():
             if path[: len(root)] == root and len(path) > len(root):
-                inner[path[: len(root) + 1]] = inner.get(path[: len(root) + 1], 0) + node["chars"]
+                inner[path[: len(root) + 1]] = inner.get(path[: len(root) + 1], 0) + length
         best = max(inner, key=inner.get, default=None)
         if best is None or best[-1].partition(".")[0] in HEADINGS | {"p", "li"} or inner[best] < 0.7 * total:
-            return ["/".join(p) for p, _ in alive if p[: len(root)] == root]
+            return {p for p in lengths if p[: len(root)] == root}
         root = best
 
 
+def in_aside(path: tuple[str, ...]) -> bool:
+    return any(
+        is_aside(name) and not (name == "header" and any(p.startswith(("article", "main")) for p in path[:i]))
+        for i, name in enumerate(path)
+    )
+
+
+def article_slots(own: dict[tuple[str, ...], int], usual: dict[str, int]) -> set[tuple[str, ...]]:
+    """Which of a page's paths hold its article.
+
+    ``own`` has the length of the page's text at each path, ``usual`` what the
+    host's pages have there.  A host may have several templates, so only groups
+    that the page itself has are compared.  Within an article or main element
+    all but the asides is taken.  Without one, it is the smallest group with most
+    of the text, by the usual lengths and by the page's own.
+    """
+    found = [path for path in own if not in_aside(path)]
+    marked = {
+        path for path in found if any(p.partition(".")[0] in ("article", "main") or ".main" in p for p in path)
+    }
+    if marked:
+        return marked
+    alive = [path for path in found if "/".join(path) in usual] or found
+    return main_group({p: own[p] for p in alive}) | main_group({p: usual.get("/".join(p), own[p]) for p in alive})
+
+
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper per host of ``pages`` (host, html), as JSON: (host, wrapper).
 
@@ -233,10 +255,19 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     return pages.mapInPandas(by_task, schema).groupBy("host").applyInPandas(by_host, schema)
 
 
-def article_text(page: str | None, slots: list[str]) -> tuple[str, int]:
-    """The blocks in the given slots, a line each, and the length of it all."""
-    wanted = set(slots)
-    text = "\n".join(text for path, text, _ in text_blocks(page) if "/".join(path) in wanted)
+@functools.lru_cache(64)
+def read_lengths(usual: str) -> dict[str, int]:
+    return json.loads(usual)
+
+
+def article_text(page: str | None, usual: str) -> tuple[str, int]:
+    """The page's article, a line for each block, and the length of it all.
+    ``usual`` has the host's usual lengths as JSON."""
+    blocks, own = text_blocks(page), {}
+    for path, text, _ in blocks:
+        own[path] = own.get(path, 0) + len(text)
+    wanted = article_slots(own, read_lengths(usual))
+    text = "\n".join(text for path, text, _ in blocks if path in wanted)
     return text, len(text)
 
 
@@ -248,15 +279,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     wrappers = infer_wrappers(pages.select(host.alias("host"), F.coalesce("html", F.lit("")).alias("html")))
-    slots = computed(
-        wrappers, "wrapper", "slots array<string>", lambda wrapper: (article_slots(json.loads(wrapper)),)
+    usual = computed(
+        wrappers, "wrapper", "usual string", lambda wrapper: (json.dumps(usual_lengths(json.loads(wrapper))),)
     )
     named = spread(pages.select("page_id", "url", "html")).withColumn("host", host)
     return computed(
-        join_dimension(named, slots, ["host"], "left").select(
-            "page_id", "url", F.struct("html", "slots").alias("page")
+        join_dimension(named, usual, ["host"], "left").select(
+            "page_id", "url", F.struct("html", "usual").alias("page")
         ),
-        "page", "text string, n_chars long", lambda page: article_text(page["html"], page["slots"]),
+        "page", "text string, n_chars long", lambda page: article_text(page["html"], page["usual"]),
     )
 
 
