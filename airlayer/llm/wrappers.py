@@ -51,6 +51,11 @@ ASIDE_WORDS = set(
     " subscribe toolbar widget".split()
 )
 COMMENT_WORDS = {"comment", "comments"}
+#: Words of names that tell how a layout looks, such as has-sidebar or no-comments.
+STATE_WORDS = set("has no not with without show hide open closed enabled disabled overflow".split())
+#: Share of a page's changing text from which a group is no aside, whatever its name.
+#: Comments can outgrow a short article.
+MOST_TEXT, MOST_COMMENTS = 0.5, 0.9
 #: Pages that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
 
@@ -58,11 +63,12 @@ Block = tuple[tuple[str, ...], str, int]
 
 
 def symbol(tag: str, attributes: str) -> str:
-    """An element's name with its class, id and role words, without digits."""
+    """An element's name with its class, id and role names, without digits."""
     if "=" not in attributes:
         return tag
     names = " ".join("".join(m) for m in NAMED.findall(attributes)).lower()
-    return ".".join([tag, *sorted(set(re.findall(r"[^\W\d_]+", names)))])
+    plain = {"-".join(re.findall(r"[^\W\d_]+", name)) for name in names.split()}
+    return ".".join([tag, *sorted(plain - {""})])
 
 
 def text_blocks(page: str | None) -> list[Block]:
@@ -160,11 +166,22 @@ def align(wrapper: dict, other: dict) -> None:
             at = max(at, same + 1)
 
 
+def has_word(name: str, words: set[str]) -> bool:
+    """Whether a class, id or role of the element names one of the words, other
+    than as a state of the layout."""
+    named = (set(part.split("-")) for part in name.split(".")[1:])
+    return any(not words.isdisjoint(part) and STATE_WORDS.isdisjoint(part) for part in named)
+
+
 def is_aside(name: str) -> bool:
-    tag, *words = name.split(".")
+    tag = name.partition(".")[0]
     if tag in ("html", "body", "main"):
         return False
-    return tag in ASIDE_TAGS or not (COMMENT_WORDS if tag == "article" else ASIDE_WORDS).isdisjoint(words)
+    return tag in ASIDE_TAGS or has_word(name, COMMENT_WORDS if tag == "article" else ASIDE_WORDS)
+
+
+def is_main(name: str) -> bool:
+    return name.partition(".")[0] in ("article", "main") or has_word(name, {"main"})
 
 
 def usual_lengths(wrapper: dict) -> dict[str, int]:
@@ -200,13 +217,6 @@ def main_group(lengths: dict[tuple[str, ...], int]) -> set[tuple[str, ...]]:
         root = best
 
 
-def in_aside(path: tuple[str, ...]) -> bool:
-    return any(
-        is_aside(name) and not (name == "header" and any(p.startswith(("article", "main")) for p in path[:i]))
-        for i, name in enumerate(path)
-    )
-
-
 def article_slots(own: dict[tuple[str, ...], int], usual: dict[str, int]) -> set[tuple[str, ...]]:
     """Which of a page's paths hold its article.
 
@@ -215,15 +225,41 @@ def article_slots(own: dict[tuple[str, ...], int], usual: dict[str, int]) -> set
     that the page itself has are compared.  Within an article or main element
     all but the asides is taken.  Without one, it is the smallest group with most
     of the text, by the usual lengths and by the page's own.
+
+    A group with most of the changing text is no aside, nor is one whose article
+    element has more of it than all that stands outside of asides.
     """
+    changing = {path: usual["/".join(path)] for path in own if "/".join(path) in usual} or own
+    inside: dict[tuple, int] = {}
+    for path, length in changing.items():
+        for end in range(1, len(path) + 1):
+            inside[path[:end]] = inside.get(path[:end], 0) + length
+    total = sum(changing.values())
+
+    def in_aside(path: tuple[str, ...], start: int = 0) -> bool:
+        for i, name in enumerate(path[start:], start):
+            heads_article = name == "header" and any(p.startswith(("article", "main")) for p in path[:i])
+            most = MOST_COMMENTS if has_word(name, COMMENT_WORDS) else MOST_TEXT
+            if is_aside(name) and not heads_article and inside.get(path[: i + 1], 0) <= most * total:
+                return True
+        return False
+
+    def in_enclosed_article(path: tuple[str, ...]) -> bool:
+        start = next((i for i, name in enumerate(path) if name.partition(".")[0] in ("article", "main")), None)
+        return start is not None and not in_aside(path, start) and not any(
+            has_word(name, COMMENT_WORDS) for name in path[:start]
+        )
+
     found = [path for path in own if not in_aside(path)]
-    marked = {
-        path for path in found if any(p.partition(".")[0] in ("article", "main") or ".main" in p for p in path)
-    }
+    marked = {path for path in found if any(map(is_main, path))}
+    if not marked:
+        enclosed = {path for path in own if in_enclosed_article(path)}
+        if sum(changing.get(p, 0) for p in enclosed) > sum(changing.get(p, 0) for p in found):
+            marked = enclosed
     if marked:
         return marked
-    alive = [path for path in found if "/".join(path) in usual] or found
-    return main_group({p: own[p] for p in alive}) | main_group({p: usual.get("/".join(p), own[p]) for p in alive})
+    alive = [path for path in found if path in changing] or found
+    return main_group({p: own[p] for p in alive}) | main_group({p: changing.get(p, own[p]) for p in alive})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
