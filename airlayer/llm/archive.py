@@ -112,21 +112,17 @@ def restore_records(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages in the session's shared work folder and read them back.
 
-    Sizes and digests come from the payloads as stored, and record types from
-    the headers.  Payload bytes are digested where they lie; only the digests
-    are joined to the headers.
+    All columns come from the restored records: types and page ids from their
+    headers, sizes and digests from their full payloads.
     """
     archive = os.path.join(work_root(spark), f"archive-{uuid.uuid4().hex}")
     write_archive(read_table(spark, folder, "pages"), archive, "2026-01-01T00:00:00Z")
-    stored = verified_payloads(spark, archive).select(
-        "payload_key",
+    # The header ends at the first empty line; a payload may hold lines like a header's.
+    header = F.concat(F.substring_index(F.col("record").cast("string"), "\r\n\r\n", 1), F.lit("\r\n"))
+    return restore_records(spark, archive).withColumn("header", header).select(
+        field("WARC-Page-ID").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         base32_sha1("payload").alias("payload_digest"),
-    )
-    return spark.read.parquet(os.path.join(archive, "headers")).join(stored, "payload_key").select(
-        field("WARC-Page-ID").cast("long").alias("page_id"),
-        "payload_bytes",
-        "payload_digest",
         field("WARC-Type").alias("record_type"),
         field("WARC-Refers-To-Page-ID").cast("long").alias("refers_to"),
     )
