@@ -38,19 +38,21 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit integers.
 
     The byte-level vocabulary is read from its tokenizer file and applied by the
-    faster of two equal encoders: a merge's id is also its rank.  Strings of
-    special tokens are ordinary text.
+    faster of two equal encoders: a merge's id is also its rank.  A special
+    token in a text becomes its single id.
     """
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
+        tokenizer = json.load(file)
+    vocabulary = tokenizer["model"]["vocab"]
+    special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     # Visible Latin-1 characters stand for their own byte, later ones for the rest in order.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [byte for byte in range(256) if byte not in visible]
     byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= set(byte_of)}
-    ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
-    encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text), "<u4").tobytes()
+    ranks = {token: i for token, i in ranks.items() if token.decode("utf-8", "replace") not in special}
+    encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
