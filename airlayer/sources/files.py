@@ -48,9 +48,8 @@ def lines_of_files(raw: DataFrame, archive_root: str) -> DataFrame:
     ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")
 
 
-#: What every station-mapping file holds, and how many columns one may have.
+#: What every station-mapping file holds.
 STATION_COLUMNS = ("file_name", "state", "city", "station_location")
-MOST_STATION_COLUMNS = 64
 
 ARCHIVE_PATTERN = "*.[cC][sS][vV]"
 
@@ -70,6 +69,21 @@ def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = AR
     return lines_of_files(raw, archive_root)
 
 
+# A comma and the cell after it; commas inside double quotes belong to the cell.
+_CELL = r',((?:"[^"]*"|[^,"]+|")*+)'
+
+
+def quoted_cells(line: str) -> F.Column:
+    """The cells of a CSV line without their quotes; empty cells are null."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(_CELL), F.lit(1))
+
+    def plain(cell: F.Column) -> F.Column:
+        inner = F.replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1), inner).otherwise(cell), F.lit(""))
+
+    return F.transform(cells, plain)
+
+
 def station_file_rows(spark: SparkSession, stations_root: str) -> DataFrame:
     """Station-mapping CSV rows, read as text columns, with their source file."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(stations_root)
@@ -82,20 +96,14 @@ def station_rows_of_files(raw: DataFrame) -> DataFrame:
     Columns may stand in any order and files may have more of them; those
     are kept by name in ``other_columns``.  Blank lines are no rows.
     """
-    cells = ", ".join(f"c{i} string" for i in range(MOST_STATION_COLUMNS))
-
-    def parsed(line: str) -> F.Column:
-        row = F.from_csv(F.col(line), cells)
-        return F.array(*[row[f"c{i}"] for i in range(MOST_STATION_COLUMNS)])
-
     lines = F.split(F.regexp_replace(F.col("content").cast("string"), "^\ufeff", ""), r"\r?\n")
     rows = (
         raw.select("path", "modificationTime", lines.alias("lines"))
         .withColumn("first", F.col("lines")[0])
         .withColumn("line", F.explode(F.expr("slice(lines, 2, size(lines))")))
         .where(F.trim("line") != "")
-        .withColumn("names", F.transform(parsed("first"), lambda name: F.trim(name)))
-        .withColumn("cells", parsed("line"))
+        .withColumn("names", F.transform(quoted_cells("first"), lambda name: F.trim(name)))
+        .withColumn("cells", quoted_cells("line"))
     )
     named = F.map_from_entries(F.filter(F.arrays_zip("names", "cells"), lambda x: x["names"] != ""))
     rows = rows.withColumn("named", named)

@@ -2,25 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.operators.joins import join_dimension
-from airlayer.sources.files import STATION_COLUMNS
-
-# A comma and the cell after it; commas inside double quotes belong to the cell.
-_CELL = r',((?:"[^"]*"|[^,"]+|")*+)'
-
-
-def quoted_cells(line: str) -> Column:
-    """The cells of a CSV line without their quotes; empty cells are null."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), F.col(line)), F.lit(_CELL), F.lit(1))
-
-    def plain(cell: Column) -> Column:
-        inner = F.replace(F.regexp_extract(cell, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1), inner).otherwise(cell), F.lit(""))
-
-    return F.transform(cells, plain)
+from airlayer.sources.files import STATION_COLUMNS, quoted_cells
 
 
 def station_details(lines: DataFrame) -> DataFrame:

@@ -115,3 +115,12 @@ def test_archive_folders_refresh_incrementally(spark, tmp_path):
     rows = arch.silver_archive_table(spark, store).collect()
     assert len(rows) == 6
     assert sorted({r["station"] for r in rows}) == ["Alpha", "Omega"]
+
+
+def test_station_files_may_have_any_number_of_columns(spark, tmp_path):
+    names = [f"extra{i}" for i in range(70)] + ["file_name", "state", "city", "station_location"]
+    cells = [str(i) for i in range(70)] + ["S1", "Goa", "Panaji", '"Main road, north"']
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n" + ",".join(cells) + "\n")
+    row = station_file_rows(spark, str(tmp_path)).first()
+    assert (row["file_name"], row["state"], row["city"], row["station_location"]) == ("S1", "Goa", "Panaji", "Main road, north")
+    assert row["other_columns"] == {f"extra{i}": str(i) for i in range(70)}
