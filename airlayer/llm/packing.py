@@ -17,9 +17,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from airlayer.llm.common import read_table, spread
 
@@ -27,12 +29,19 @@ CAPACITY = 2048
 END_ID = 1
 #: How the vocabulary parts a text before merging bytes.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: White space that is too long for the faster encoder, which looks past its end.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}")
 
 PIECE_FIELDS = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 )
 
 
+@functools.cache
+def plain_tokenizer(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
 @functools.cache
 def text_encoder(path: str) -> Callable[[str], bytes]:
     """A function from text to its token ids as little-endian 32-bit integers.
@@ -52,7 +61,20 @@ def text_encoder(path: str) -> Callable[[str], bytes]:
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in vocabulary.items() if set(token) <= set(byte_of)}
     ranks = {token: i for token, i in ranks.items() if token.decode("utf-8", "replace") not in special}
     encoding = tiktoken.Encoding("packing", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.array(encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+
+    def encode(text: str) -> bytes:
+        ids, at = [], 0
+        for found in LONG_SPACE.finditer(text):
+            # The last character goes with what follows, unless the part ends here.
+            ends = found.end() == len(text) or text.startswith(tuple(special), found.end())
+            stop = found.end() if ends else found.end() - 1
+            ids += encoding.encode(text[at : found.start()], allowed_special="all")
+            ids += plain_tokenizer(path).encode(text[found.start() : stop], add_special_tokens=False).ids
+            at = stop
+        ids += encoding.encode(text[at:], allowed_special="all")
+        return np.array(ids, "<u4").tobytes()
+
+    return encode
 
 
 def cut(length: int, capacity: int = CAPACITY) -> list[int]:
