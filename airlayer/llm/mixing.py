@@ -1,9 +1,9 @@
 """Mixing sources to target weights by fitting a subset sum.
 
 Documents are counted by source and exact length.  Per source, whole passes
-over all documents come first; what remains of the word budget is spread
-evenly over the lengths, and a bounded-knapsack program picks the last few
-documents so that the taken words meet the target.  Which documents of a
+over all documents come first; of what remains of the word budget every length gets its
+share, and a bounded-knapsack program picks the last few documents so that
+the taken words meet the target.  Which documents of a
 length are taken follows from a seeded hash.
 """
 
@@ -22,8 +22,9 @@ from airlayer.operators.lineage import cut_lineage
 WEIGHTS = (5, 2, 1)
 #: No source, and so no document, is taken more often than this.
 MOST_PASSES = 3
-#: Budgets up to this many words are fitted exactly; more is spread before.
-EXACT_WORDS = 1 << 16
+#: Documents of average length that are left to choose for an exact fit (or the
+#: longest one's words, if more), and the most words that they are fitted to.
+FITTED, EXACT_WORDS = 8, 1 << 16
 #: Hash groups that the documents of one source and length are dealt into.
 GROUPS = 256
 
@@ -36,43 +37,55 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], most: float =
     targets, left, open_ = [0.0] * len(sizes), float(sum(sizes)), list(range(len(sizes)))
     while open_:
         unit = left / sum(weights[i] for i in open_)
-        capped = [i for i in open_ if unit * weights[i] > most * sizes[i]]
+        capped = {i for i in open_ if unit * weights[i] > most * sizes[i]}
         for i in capped or open_:
             targets[i] = float(most * sizes[i]) if capped else unit * weights[i]
         if not capped:
             break
         left -= sum(targets[i] for i in capped)
-        open_ = [i for i in open_ if i not in set(capped)]
+        open_ = [i for i in open_ if i not in capped]
     return targets
 
 
-def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int | Sequence[int] = 0) -> np.ndarray:
     """How many documents of each length to take so that their words come as
     near to ``budget`` as possible without passing it.
 
-    ``lengths`` are positive, distinct and ascending.
+    ``lengths`` are positive, distinct and ascending.  Every length gives the same
+    share of its documents, rounded up or down at random; what rounding takes too
+    much or too little is made good at the next shorter length.  Only the last
+    few documents are chosen to fit.
     """
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = (counts * (budget / total)).astype(np.int64)
+    random, fitted = np.random.default_rng(seed), max(FITTED * total / counts.sum(), int(lengths[-1]))
+    share, draws, due = max(budget - fitted, 0) / total, random.random(len(lengths)), 0.0
+    taken = np.zeros(len(lengths), np.int64)
+    for i in reversed(range(len(lengths))):
+        length = int(lengths[i])
+        due += share * length * int(counts[i])
+        taken[i] = min(max(int(due / length + draws[i]), 0), int(counts[i]))
+        due -= int(taken[i]) * length
     left = budget - int((lengths * taken).sum())
-    for i in np.argsort(-lengths):
+    for i in range(len(lengths)):
+        back = min(int(taken[i]), max(-(left // int(lengths[i])), 0))
+        taken[i] -= back
+        left += back * int(lengths[i])
+    for i in reversed(range(len(lengths))):
         if left <= EXACT_WORDS:
             break
         more = min(int(counts[i] - taken[i]), (left - EXACT_WORDS // 2) // int(lengths[i]))
-        taken[i] += max(more, 0)
-        left -= max(more, 0) * int(lengths[i])
-    if left <= 0:
-        return taken
+        taken[i] += more
+        left -= more * int(lengths[i])
 
     # by[s] is the item that first made the sum s; items hold 1, 2, 4, ... documents.
     items, by = [], np.full(left + 1, -1, np.int64)
     by[0] = 0
-    for i, spare in enumerate(counts - taken):
-        size = 1
+    for i in random.permutation(len(lengths)):
+        spare, size = int(counts[i] - taken[i]), 1
         while spare > 0 and size * lengths[i] <= left and by[left] < 0:
-            size = min(size, int(spare))
+            size = min(size, spare)
             items.append((i, size))
             step = size * int(lengths[i])
             reached = by >= 0
@@ -123,7 +136,7 @@ def mix_sources(
         taken = np.zeros(len(lengths), np.int64)
         some = (lengths["size"] > 0).to_numpy()
         taken[some] = fill_budget(
-            lengths["size"].to_numpy()[some], lengths["n"].to_numpy()[some], max(rest, 0)
+            lengths["size"].to_numpy()[some], lengths["n"].to_numpy()[some], max(rest, 0), [seed, key[0]]
         )
         return pd.DataFrame(
             {"source_no": key[0], "size": lengths["size"], "passes": passes, "extra": taken}
