@@ -25,6 +25,8 @@ MOST_PASSES = 3
 #: Documents of average length that are left to choose for an exact fit (or the
 #: longest one's words, if more), and the most words that they are fitted to.
 FITTED, EXACT_WORDS = 8, 1 << 16
+#: Choices that are tried until one meets the budget exactly.
+DRAWS = 16
 #: Hash groups that the documents of one source and length are dealt into.
 GROUPS = 256
 
@@ -59,7 +61,19 @@ def fill_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int
     total = int((lengths * counts).sum())
     if budget >= total:
         return counts.copy()
-    random, fitted = np.random.default_rng(seed), max(FITTED * total / counts.sum(), int(lengths[-1]))
+    random, best = np.random.default_rng(seed), np.zeros(len(lengths), np.int64)
+    for _ in range(DRAWS):
+        taken = draw_budget(lengths, counts, budget, random)
+        best = max(best, taken, key=lambda t: int((lengths * t).sum()))
+        if (lengths * best).sum() == budget:
+            break
+    return best
+
+
+def draw_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
+    """One random choice for ``fill_budget``, which may miss the budget if few documents are left to fit."""
+    total = int((lengths * counts).sum())
+    fitted = max(FITTED * total / counts.sum(), int(lengths[-1]))
     share, draws, due = max(budget - fitted, 0) / total, random.random(len(lengths)), 0.0
     taken = np.zeros(len(lengths), np.int64)
     for i in reversed(range(len(lengths))):

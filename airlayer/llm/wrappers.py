@@ -13,6 +13,7 @@ from __future__ import annotations
 import functools
 import html
 import json
+import os
 import re
 from collections.abc import Iterator
 
@@ -50,12 +51,10 @@ ASIDE_WORDS = set(
     " pagination popup promo promotion related respond search share sharing sidebar signup social sponsor sponsored"
     " subscribe toolbar widget".split()
 )
-COMMENT_WORDS = {"comment", "comments"}
+COMMENT_WORDS = set("comment comments commentlist discussion disqus replies reply responses".split())
+ASIDE_WORDS |= COMMENT_WORDS
 #: Words of names that tell how a layout looks, such as has-sidebar or no-comments.
-STATE_WORDS = set("has no not with without show hide open closed enabled disabled overflow".split())
-#: Share of a page's changing text from which a group is no aside, whatever its name.
-#: Comments can outgrow a short article.
-MOST_TEXT, MOST_COMMENTS = 0.5, 0.9
+STATE_WORDS = set("has no not with without show hide open closed enabled disabled overflow layout template".split())
 #: Pages that must agree on a text before it counts as part of the template.
 TEMPLATE_PAGES = 5
 
@@ -187,15 +186,15 @@ def is_main(name: str) -> bool:
 def usual_lengths(wrapper: dict) -> dict[str, int]:
     """For each path of the wrapper, how much text a page usually has there.
 
-    Mere links and texts that never change are left out.
+    Mere links are left out; texts that never change count as 0.
     """
     found: dict[str, int] = {}
 
     def visit(node: dict, path: tuple[str, ...]) -> None:
         changes = node["slot"] or node["pages"] < TEMPLATE_PAGES
-        if node["chars"] and changes and 2 * node["linked"] <= node["chars"]:
+        if node["chars"] and 2 * node["linked"] <= node["chars"]:
             name = "/".join(path)
-            found[name] = found.get(name, 0) + -(-node["chars"] // node["pages"])
+            found[name] = found.get(name, 0) + changes * -(-node["chars"] // node["pages"])
         for part in node["parts"]:
             visit(part, (*path, part["name"]))
 
@@ -222,42 +221,41 @@ def article_slots(own: dict[tuple[str, ...], int], usual: dict[str, int]) -> set
 
     ``own`` has the length of the page's text at each path, ``usual`` what the
     host's pages have there.  A host may have several templates, so only groups
-    that the page itself has are compared.  Within an article or main element
-    all but the asides is taken.  Without one, it is the smallest group with most
-    of the text, by the usual lengths and by the page's own.
+    that the page itself has are compared.  Asides are told by their names and
+    never by how much text they hold, as comments and sidebars can outgrow a short
+    article.  Only a name around all of the page's text tells nothing.
 
-    A group with most of the changing text is no aside, nor is one whose article
-    element has more of it than all that stands outside of asides.
+    Within an article or main element all but the asides is taken, and notices that
+    never change.  Without one, it is the smallest group with most of the text, by
+    the usual lengths and by the page's own.
     """
-    changing = {path: usual["/".join(path)] for path in own if "/".join(path) in usual} or own
-    inside: dict[tuple, int] = {}
-    for path, length in changing.items():
-        for end in range(1, len(path) + 1):
-            inside[path[:end]] = inside.get(path[:end], 0) + length
-    total = sum(changing.values())
+    tags = {path: [name.partition(".")[0] for name in path] for path in own}
+    around = len(os.path.commonprefix([path[:-1] for path in own if ASIDE_TAGS.isdisjoint(tags[path])]))
 
     def in_aside(path: tuple[str, ...], start: int = 0) -> bool:
         for i, name in enumerate(path[start:], start):
-            heads_article = name == "header" and any(p.startswith(("article", "main")) for p in path[:i])
-            most = MOST_COMMENTS if has_word(name, COMMENT_WORDS) else MOST_TEXT
-            if is_aside(name) and not heads_article and inside.get(path[: i + 1], 0) <= most * total:
+            heads_article = tags[path][i] == "header" and not {"article", "main"}.isdisjoint(tags[path][:i])
+            tells = i >= around or tags[path][i] in ASIDE_TAGS or has_word(name, COMMENT_WORDS)
+            if is_aside(name) and tells and not heads_article:
                 return True
         return False
 
-    def in_enclosed_article(path: tuple[str, ...]) -> bool:
-        start = next((i for i, name in enumerate(path) if name.partition(".")[0] in ("article", "main")), None)
-        return start is not None and not in_aside(path, start) and not any(
-            has_word(name, COMMENT_WORDS) for name in path[:start]
+    def headed_article(path: tuple[str, ...]) -> bool:
+        """Whether the path is in an article with the page's main heading, though
+        in a group that is named like an aside."""
+        start = next((i for i, tag in enumerate(tags[path]) if tag in ("article", "main")), None)
+        return (
+            start is not None and not in_aside(path, start) and ASIDE_TAGS.isdisjoint(tags[path][:start])
+            and not any(has_word(name, COMMENT_WORDS) for name in path[:start])
+            and any(other[: start + 1] == path[: start + 1] and "h1" in tags[other] for other in own)
         )
 
+    changing = {path: usual["/".join(path)] for path in own if usual.get("/".join(path))} or own
     found = [path for path in own if not in_aside(path)]
-    marked = {path for path in found if any(map(is_main, path))}
-    if not marked:
-        enclosed = {path for path in own if in_enclosed_article(path)}
-        if sum(changing.get(p, 0) for p in enclosed) > sum(changing.get(p, 0) for p in found):
-            marked = enclosed
+    marked = {path for path in found if any(map(is_main, path))} or {path for path in own if headed_article(path)}
     if marked:
-        return marked
+        fixed = {p for p in marked if usual.get("/".join(p)) == 0 and HEADINGS.isdisjoint(tags[p])}
+        return marked - fixed or marked
     alive = [path for path in found if path in changing] or found
     return main_group({p: own[p] for p in alive}) | main_group({p: changing.get(p, own[p]) for p in alive})
 
