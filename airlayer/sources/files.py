@@ -94,7 +94,8 @@ def station_rows_of_files(raw: DataFrame) -> DataFrame:
     """Station rows of ``binaryFile`` rows (batch or streaming), by header name.
 
     Columns may stand in any order and files may have more of them; those
-    are kept by name in ``other_columns``.  Blank lines are no rows.
+    are kept by name in ``other_columns``.  Of equal names in one header the
+    first counts.  Blank lines are no rows.
     """
     lines = F.split(F.regexp_replace(F.col("content").cast("string"), "^\ufeff", ""), r"\r?\n")
     rows = (
@@ -105,7 +106,10 @@ def station_rows_of_files(raw: DataFrame) -> DataFrame:
         .withColumn("names", F.transform(quoted_cells("first"), lambda name: F.trim(name)))
         .withColumn("cells", quoted_cells("line"))
     )
-    named = F.map_from_entries(F.filter(F.arrays_zip("names", "cells"), lambda x: x["names"] != ""))
+    first_named = F.filter(
+        F.arrays_zip("names", "cells"), lambda x, i: (x["names"] != "") & (F.array_position("names", x["names"]) == i + 1)
+    )
+    named = F.map_from_entries(first_named)
     rows = rows.withColumn("named", named)
     return rows.select(
         *[F.col("named")[name].alias(name) for name in STATION_COLUMNS],

@@ -18,6 +18,7 @@ from airlayer.sources.files import relative_path
 from airlayer.plans.gold import critical_alerts
 from airlayer.plans.live import SILVER_LIVE_COLUMNS, readings_from_bronze
 from airlayer.sources.landing import json_object, normalize_listing, parse_documents, path_versions
+from airlayer.streaming.catalog import append_stream
 from airlayer.streaming.store import (
     BATCH_COLUMN,
     LayerStore,
@@ -34,6 +35,7 @@ LIVE_QUARANTINE = "corrupt_landing_files"
 SILVER_LIVE = "silver_live"
 LIVE_QUALITY = "silver_live_quality"
 GOLD_ALERTS = "gold_critical_alerts"
+ABOUT_ALERTS = ("Live readings above the alert threshold, appended as they arrive", "gold")
 
 
 def listing_stream(spark: SparkSession, listing_dir: str, max_files: int | None = None) -> DataFrame:
@@ -158,8 +160,7 @@ def refresh_gold_alerts(spark: SparkSession, store: LayerStore) -> None:
     if silver is None:
         return
     stream = spark.readStream.schema(silver.schema).parquet(store.table(SILVER_LIVE))
-    writer = critical_alerts(stream).writeStream.format("parquet").option("path", store.table(GOLD_ALERTS))
-    run_until_caught_up(writer, store.checkpoint(GOLD_ALERTS))
+    append_stream(critical_alerts(stream), store, GOLD_ALERTS, ABOUT_ALERTS)
 
 
 def refresh_live(spark: SparkSession, arrivals: DataFrame, store: LayerStore) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +23,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 @dataclass(frozen=True)
 class LayerStore:
-    """Tables and checkpoints of one deployment, under one root folder."""
+    """Tables and checkpoints of one deployment, under one root folder.
+
+    Its tables are named in a database of Spark's catalog.  Unless one is given,
+    each root has its own.
+    """
 
     root: str
+    database: str = ""
+
+    def __post_init__(self):
+        if not self.database:
+            object.__setattr__(self, "database", f"airlayer_{zlib.crc32(self.root.rstrip('/').encode()):08x}")
+
+    def named(self, name: str) -> str:
+        return f"`{self.database}`.`{name}`"
 
     def table(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/tables/{name}"

@@ -124,3 +124,9 @@ def test_station_files_may_have_any_number_of_columns(spark, tmp_path):
     row = station_file_rows(spark, str(tmp_path)).first()
     assert (row["file_name"], row["state"], row["city"], row["station_location"]) == ("S1", "Goa", "Panaji", "Main road, north")
     assert row["other_columns"] == {f"extra{i}": str(i) for i in range(70)}
+
+
+def test_the_first_of_equal_header_names_counts(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("file_name,state,state,city,agency,agency\nS1,Goa,Kerala,Panaji,,B\n")
+    row = station_file_rows(spark, str(tmp_path)).first()
+    assert (row["state"], row["city"], row["other_columns"]) == ("Goa", "Panaji", {"agency": None})

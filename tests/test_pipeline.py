@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
 from airlayer.streaming.pipeline import (
     Arrivals,
     layer_profiles,
     layer_row_counts,
-    publish_layers,
     read_layer_table,
     refresh_all,
 )
 from airlayer.streaming.store import LayerStore
-from tests.fixture import write_fixture
+from tests.fixture import RECORDS, _doc, write_fixture
 
 
 def test_refresh_all_layers_twice(spark, tmp_path):
@@ -39,13 +41,12 @@ def test_refresh_all_layers_twice(spark, tmp_path):
     refresh_all(spark, arrivals(), store)
     second = {r["table_name"]: r["row_count"] for r in layer_row_counts(spark, store).collect()}
     assert second == first
-    publish_layers(spark, store, "air_test")
-    profiles = {r["table_name"]: r for r in layer_profiles(spark, store, "air_test").collect()}
+    profiles = {r["table_name"]: r for r in layer_profiles(spark, store).collect()}
     assert len(profiles) == 14 and all(r["table_comment"] for r in profiles.values())
     assert profiles["silver_live"]["layer"] == "silver"
     assert profiles["gold_unified_telemetry"]["row_count"] == 12
     for name, row in profiles.items():
-        assert spark.table(f"air_test.{name}").count() == row["row_count"]
+        assert spark.table(store.named(name)).count() == row["row_count"]
 
     pairs = {r["station"]: (r["latitude"], r["longitude"]) for r in read_layer_table(spark, store, "geography_dimension").collect()}
     assert pairs == {"Alpha": (28.6, 77.2), "Gamma": (25.6, 85.1), "Kappa": (9.9, 76.3)}
@@ -54,3 +55,46 @@ def test_refresh_all_layers_twice(spark, tmp_path):
     assert filled.filter("station = 'Alpha' and latitude is null").count() == 0
     corrupt = read_layer_table(spark, store, "corrupt_landing_files").collect()
     assert [r["path"][-20:] for r in corrupt] == ["0901_133000_n00.json"]
+
+
+def files_by_day(spark, table: str, day: str) -> dict:
+    rows = spark.table(table).selectExpr(day, "_metadata.file_path").distinct().collect()
+    return {r[0]: {os.path.basename(x[1]) for x in rows if x[0] == r[0]} for r in rows}
+
+
+def test_a_new_day_replaces_only_that_day(spark, tmp_path):
+    folder, store = write_fixture(spark, str(tmp_path / "raw")), LayerStore(str(tmp_path / "layers"))
+    landing = f"{folder}/landing_files.parquet"
+
+    def run():
+        refresh_all(spark, Arrivals(
+            live.listing_stream(spark, landing), arch.lines_stream(spark, f"{folder}/archive_lines.parquet"),
+            arch.registry_stream(spark, f"{folder}/station_registry.parquet"),
+        ), store)
+
+    def land(name: str, **changes):
+        text = _doc([{**RECORDS[0], "last_update": "05-09-2026 09:00:00", **changes}])
+        row = (f"feed_raw/year=2026/month=09/day=05/aq_feed_{name}.json", dt.datetime(2026, 9, 5, 10), len(text), text)
+        spark.createDataFrame([row], live.LISTING_SCHEMA).write.mode("append").parquet(landing)
+
+    run()
+    tables = {"gold_city_daily_summary": "date", "gold_station_daily": "date", "gold_unified_telemetry": "observation_date"}
+    before = {t: files_by_day(spark, store.named(t), day) for t, day in tables.items()}
+    land("20260905_093000_n00")
+    run()
+    new = dt.date(2026, 9, 5)
+    for table, day in tables.items():
+        after = files_by_day(spark, store.named(table), day)
+        assert new in after and new not in before[table]
+        assert {d: f for d, f in after.items() if d != new} == before[table]
+    assert spark.table(store.named("gold_critical_alerts")).count() == 4
+
+    # The station moves: its rows without coordinates follow on their own days, others' days stay.
+    filled = store.named("backfill_coordinates")
+    before = files_by_day(spark, filled, "observation_date")
+    land("20260905_103000_n00", latitude="30", longitude="80", last_update="05-09-2026 10:00:00")
+    run()
+    archive = spark.table(filled).where("station = 'Alpha' and source_file is null")
+    assert {(r["latitude"], r["longitude"]) for r in archive.collect()} == {(30.0, 80.0)}
+    after = files_by_day(spark, filled, "observation_date")
+    assert after[dt.date(2020, 2, 1)] == before[dt.date(2020, 2, 1)] and after[dt.date(2020, 1, 1)] != before[dt.date(2020, 1, 1)]
