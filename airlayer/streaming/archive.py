@@ -2,8 +2,10 @@
 
 Station rows are refreshed before archive silver, and each archive file
 joins only registry rows that had landed by the time the file landed, so a
-late registry row never rewrites history.  Malformed lines are set aside
-in a quarantine table with the reason, batch by batch.
+late registry row never rewrites history.  Which file met which station row is
+recorded, so that ``repair_late_stations`` can add what was missed, once.
+Malformed lines are set aside in a quarantine table with the reason, batch by
+batch.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from airlayer.plans.archive import (
     wide_readings,
     with_positions,
 )
+from airlayer.operators.lineage import cut_lineage
 from airlayer.operators.reshape import drop_missing, to_tall
 from airlayer.sources.archive import FROM_DATE
 from airlayer.sources.files import ARCHIVE_PATTERN, lines_of_files, station_rows_of_files
@@ -27,6 +30,7 @@ from airlayer.streaming.quarantine import quarantine_lines
 from airlayer.streaming.store import (
     BATCH_COLUMN,
     LayerStore,
+    committed_folders,
     read_table,
     run_until_caught_up,
     write_batch,
@@ -43,6 +47,8 @@ BRONZE_ARCHIVE_HEADERS = "bronze_archive_headers"
 BRONZE_STATIONS = "bronze_stations"
 SILVER_ARCHIVE = "silver_archive"
 ARCHIVE_QUARANTINE = "archive_quarantine"
+#: Archive files and the station rows that silver has joined them to.
+JOINED_STATIONS = "silver_archive_stations"
 
 
 def lines_stream(spark: SparkSession, lines_dir: str, max_files: int | None = None) -> DataFrame:
@@ -145,17 +151,60 @@ def silver_archive_batch(
             stations = read_table(spark, store.table(BRONZE_STATIONS))
             if stations is None:
                 return
-            dim = with_positions(file_dimension(headers, stations, as_of=as_of), (FROM_DATE, *measures))
-            wide = wide_readings(joined_lines(body, dim), measures)
-            tall = to_tall(wide, ["state", "city", "station", "observation_time"], list(measures))
-            silver = drop_missing(tall).withColumn("silver_processed_at", F.current_timestamp())
-            write_batch(silver.select(*SILVER_ARCHIVE_COLUMNS), target, batch_id)
+            write_batch(file_dimension(headers, stations, as_of=as_of), store.table(JOINED_STATIONS), batch_id)
+            write_batch(joined_readings(spark, store, body, batch_id, measures), target, batch_id)
         finally:
             lines.unpersist()
 
     return run
 
 
+def joined_readings(
+    spark: SparkSession, store: LayerStore, lines: DataFrame, batch_id: int, measures=SILVER_MEASURES
+) -> DataFrame:
+    """Silver rows of ``lines`` by the station rows that a batch recorded for their files."""
+    files = spark.read.parquet(f"{store.table(JOINED_STATIONS)}/{BATCH_COLUMN}={batch_id}")
+    wide = wide_readings(joined_lines(lines, with_positions(files, (FROM_DATE, *measures))), measures, ("file_path",))
+    tall = to_tall(wide, ["file_path", "state", "city", "station", "observation_time"], list(measures))
+    silver = drop_missing(tall).withColumn("silver_processed_at", F.current_timestamp())
+    return silver.select("file_path", *SILVER_ARCHIVE_COLUMNS)
+
+
+def repair_late_stations(spark: SparkSession, store: LayerStore, as_of: bool = False) -> None:
+    """Add to silver the readings of files whose station rows came too late for them.
+
+    Silver is first brought up to date.  Pairs of a file and a station row that it
+    has not joined are then recorded as a batch below zero, and only the lines of
+    those files are read again.  A stopped repair is finished by the next one, and
+    running it again adds nothing.
+    """
+    refresh_silver_archive(spark, store, as_of)
+    headers, stations, bronze = (
+        read_table(spark, store.table(name)) for name in (BRONZE_ARCHIVE_HEADERS, BRONZE_STATIONS, BRONZE_ARCHIVE)
+    )
+    if headers is None or stations is None or bronze is None:
+        return
+    pairs, silver = store.table(JOINED_STATIONS), store.table(SILVER_ARCHIVE)
+    missed, joined = file_dimension(headers, stations), read_table(spark, pairs)
+    if joined is not None:
+        missed = missed.exceptAll(joined.select(*missed.columns))
+    missed = cut_lineage(missed)
+    repairs = [name for name in committed_folders(spark, pairs) if name.startswith(f"{BATCH_COLUMN}=-")]
+    if not missed.isEmpty():
+        repairs.append(f"{BATCH_COLUMN}={-1 - len(repairs)}")
+        write_batch(missed, pairs, -len(repairs))
+    for name in set(repairs) - set(committed_folders(spark, silver)):
+        batch_id = int(name.partition("=")[2])
+        files = spark.read.parquet(f"{pairs}/{name}").select("file_path").distinct()
+        lines = bronze.drop(BATCH_COLUMN, "bronze_ingested_at").join(files, "file_path", "left_semi")
+        write_batch(joined_readings(spark, store, lines, batch_id), silver, batch_id)
+
+
+def repaired_readings(spark: SparkSession, store: LayerStore) -> DataFrame:
+    """The silver rows that repairs have added, with the archive file they come from."""
+    return spark.read.parquet(store.table(SILVER_ARCHIVE)).where(F.col(BATCH_COLUMN) < 0).select("file_path", *SILVER_ARCHIVE_COLUMNS)
+
+
 def refresh_silver_archive(spark: SparkSession, store: LayerStore, as_of: bool = False) -> None:
     bronze = read_table(spark, store.table(BRONZE_ARCHIVE))
     if bronze is None:

@@ -142,12 +142,13 @@ def publish_layers(spark: SparkSession, store: LayerStore) -> None:
 
 
 def refresh_all(spark: SparkSession, arrivals: Arrivals, store: LayerStore) -> None:
-    """Bronze, then silver, then gold; stations before archive silver."""
+    """Bronze, then silver, then gold; stations before archive silver, which also
+    takes in earlier files whose station rows are new."""
     live.refresh_bronze_live(spark, arrivals.landing, store)
     arch.refresh_bronze_stations(spark, arrivals.registry, store)
     arch.refresh_bronze_archive(spark, arrivals.archive_lines, store)
     live.refresh_silver_live(spark, store)
-    arch.refresh_silver_archive(spark, store)
+    arch.repair_late_stations(spark, store)
     live.refresh_gold_alerts(spark, store)
     refresh_snapshots(spark, store)
     publish_layers(spark, store)

@@ -116,6 +116,18 @@ def test_archive_folders_refresh_incrementally(spark, tmp_path):
     assert len(rows) == 6
     assert sorted({r["station"] for r in rows}) == ["Alpha", "Omega"]
 
+    # A file that waits for its station row, which comes twice; then one more row for an old file.
+    _write(f"{archive_root}/d2/ZZ999.csv", "\n".join(ARCHIVE_FILES["archive/d1/ZZ999.csv"]) + "\n")
+    run()
+    assert arch.silver_archive_table(spark, store).count() == 6
+    _write(f"{stations_root}/more.csv", "file_name,state,city,station_location\nZZ999,Goa,Panaji,Zeta\nZZ999,Goa,Panaji,Zeta\nBR001,Bihar,Gaya,Psi\n")
+    run()
+    for _ in range(2):
+        arch.repair_late_stations(spark, store)
+        added = arch.repaired_readings(spark, store).collect()
+        assert sorted((r["station"], r["pollutant_avg"]) for r in added) == [("Psi", 2.0), ("Psi", 120.0), ("Zeta", 33.0), ("Zeta", 33.0)]
+        assert arch.silver_archive_table(spark, store).count() == 10
+
 
 def test_station_files_may_have_any_number_of_columns(spark, tmp_path):
     names = [f"extra{i}" for i in range(70)] + ["file_name", "state", "city", "station_location"]
