@@ -12,9 +12,10 @@ These readers produce the same shapes the rest of the library consumes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlayer.operators.joins import join_dimension
 from airlayer.sources.landing import normalize_listing
 
 
@@ -38,14 +39,42 @@ def landing_listing(spark: SparkSession, landing_root: str, pattern: str = "*.js
     )
 
 
-def lines_of_files(raw: DataFrame, archive_root: str) -> DataFrame:
-    """Split ``binaryFile`` rows (batch or streaming) into numbered text lines."""
-    text = F.regexp_replace(F.col("content").cast("string"), r"\r?\n$", "")
+def file_blocks(reader, root: str, pattern: str) -> DataFrame:
+    """The lines of the text files below ``root`` by ``reader`` (batch or streaming),
+    each with the block of the file that it was read from.
+
+    Large files are read block by block, by many tasks.
+    """
+    raw = (
+        reader.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", pattern)
+        .option("lineSep", "\n").load(root)
+    )
+    # The scan gives paths with escapes; a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return raw.select(
-        relative_path(F.col("path"), archive_root).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
-        F.posexplode(F.split(text, r"\r?\n", -1)).alias("line_no", "line"),
-    ).select("file_path", F.col("line_no").cast("bigint"), F.regexp_replace("line", "\r$", "").alias("line"), "landed_at")
+        relative_path(path, root).alias("file_path"), F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )
+
+
+def numbered_lines(lines: DataFrame) -> DataFrame:
+    """Lines of ``file_blocks`` with their 0-based number in the file.
+
+    A task reads a block's lines in order, so a line's number is its place in the
+    block after the lines of the blocks before.  One row per block is enough for
+    that, and no line moves.  Lines that have a number keep it.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = placed.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n")).select(
+        "file_path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift")
+    )
+    return join_dimension(placed, blocks, ["file_path", "block"]).select(
+        "file_path", (F.col("place") + F.col("shift")).alias("line_no"), "line", "landed_at"
+    )
 
 
 #: What every station-mapping file holds.
@@ -57,16 +86,10 @@ ARCHIVE_PATTERN = "*.[cC][sS][vV]"
 def archive_file_lines(spark: SparkSession, archive_root: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
     """Archive CSV files as one row per text line.
 
-    Each file is read whole (files are per station) and split on line
-    breaks; a final line break does not make an extra empty line.
+    A final line break does not make an extra empty line, and an empty file has
+    no lines.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(archive_root)
-    )
-    return lines_of_files(raw, archive_root)
+    return numbered_lines(file_blocks(spark.read, archive_root, pattern))
 
 
 # A comma and the cell after it; commas inside double quotes belong to the cell.

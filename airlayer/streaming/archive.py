@@ -24,7 +24,7 @@ from airlayer.plans.archive import (
 from airlayer.operators.lineage import cut_lineage
 from airlayer.operators.reshape import drop_missing, to_tall
 from airlayer.sources.archive import FROM_DATE
-from airlayer.sources.files import ARCHIVE_PATTERN, lines_of_files, station_rows_of_files
+from airlayer.sources.files import ARCHIVE_PATTERN, file_blocks, numbered_lines, station_rows_of_files
 from airlayer.streaming.live import BINARY_FILE_SCHEMA
 from airlayer.streaming.quarantine import quarantine_lines
 from airlayer.streaming.store import (
@@ -63,18 +63,11 @@ def registry_stream(spark: SparkSession, registry_dir: str) -> DataFrame:
 
 
 def archive_folder_stream(spark: SparkSession, archive_root: str, pattern: str = ARCHIVE_PATTERN) -> DataFrame:
-    """Stream of archive CSV files from their folder, as numbered lines.
+    """Stream of archive CSV files from their folder, line by line.
 
-    Each new file is read once, whole, when it lands.
+    Each new file is read once, when it lands; its lines are numbered on ingest.
     """
-    raw = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
-        .load(archive_root)
-    )
-    return lines_of_files(raw, archive_root)
+    return file_blocks(spark.readStream, archive_root, pattern)
 
 
 def station_folder_stream(spark: SparkSession, stations_root: str) -> DataFrame:
@@ -107,7 +100,7 @@ def _append_lines(store: LayerStore):
     rows, headers = store.table(BRONZE_ARCHIVE), store.table(BRONZE_ARCHIVE_HEADERS)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("bronze_ingested_at", F.current_timestamp()).persist()
+        stamped = numbered_lines(batch).withColumn("bronze_ingested_at", F.current_timestamp()).persist()
         try:
             write_batch(stamped.filter(F.col("line_no") == 0), headers, batch_id)
             write_batch(stamped.filter((F.col("line_no") >= 1) & (F.col("line") != "")), rows, batch_id)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airlayer.functions.numbers import parse_measure
 from airlayer.operators.joins import join_dimension
-from airlayer.sources.files import quoted_cells
+from airlayer.sources.files import numbered_lines, quoted_cells
 from airlayer.streaming.catalog import add_columns, create_table, show_new_files
 from airlayer.streaming.store import (
     BATCH_COLUMN,
@@ -121,6 +121,7 @@ class TypedTable:
         texts, headers, facts = (self.part(p) for p in ("texts", "headers", "facts"))
 
         def run(batch: DataFrame, batch_id: int) -> None:
+            batch = numbered_lines(batch)
             write_batch(batch.where("line_no = 0").select("file_path", "line", "landed_at"), headers, batch_id)
             known = spark.read.parquet(headers).drop(BATCH_COLUMN)
             write_batch(named_cells(batch, known), texts, batch_id)
@@ -174,5 +175,6 @@ def shaped(rows: DataFrame, columns: dict[str, tuple[str, str]], *more: str) ->
 
 
 def refresh_typed_table(spark: SparkSession, lines: DataFrame, table: TypedTable) -> None:
-    """Take in the files that are new in ``lines`` (file_path, line_no, line, landed_at)."""
+    """Take in the files that are new in ``lines``: a stream of numbered lines, or of
+    a folder's files (``archive_folder_stream``)."""
     run_until_caught_up(lines.writeStream.foreachBatch(table.ingest(spark)), table.store.checkpoint(table.name))

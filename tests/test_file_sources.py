@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from airlayer.sources.files import archive_file_lines, landing_listing, station_file_rows
+from airlayer.sources.files import archive_file_lines, file_blocks, landing_listing, station_file_rows
 from airlayer.streaming import live as live_stream
 from airlayer.streaming.store import LayerStore
 from tests.fixture import ARCHIVE_FILES, RECORDS, _doc
@@ -142,3 +142,26 @@ def test_the_first_of_equal_header_names_counts(spark, tmp_path):
     (tmp_path / "twice.csv").write_text("file_name,state,state,city,agency,agency\nS1,Goa,Kerala,Panaji,,B\n")
     row = station_file_rows(spark, str(tmp_path)).first()
     assert (row["state"], row["city"], row["other_columns"]) == ("Goa", "Panaji", {"agency": None})
+
+
+def test_large_files_are_read_in_parts(spark, tmp_path):
+    texts = {
+        "d 1/a+b c.csv": "\n".join(f"line {i} {'x' * (i % 90)}" for i in range(5000)) + "\n",
+        "d2/ü%20.CSV": "h\r\n\r\nlast", "d2/small.csv": "\n\na\n\n", "d2/empty.csv": "", "d2/other.txt": "no",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = archive_file_lines(spark, str(tmp_path))
+        found = {(r["file_path"], r["line_no"]): r["line"] for r in lines.collect()}
+        blocks = file_blocks(spark.read, str(tmp_path), "a*.csv").select("block").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    want = {
+        (name, i): line.removesuffix("\r") for name, text in texts.items() if name.lower().endswith("csv") and text
+        for i, line in enumerate(text.removesuffix("\n").split("\n"))
+    }
+    assert found == want and blocks > 5
