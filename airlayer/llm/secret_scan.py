@@ -70,8 +70,13 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_key(data: bytes) -> bool:
-    """Whether the bytes are a key: a DER sequence of sound values with an
-    integer or algorithm in front, or an OpenSSH key of length-prefixed fields."""
+    """Whether the bytes are a private key in DER or OpenSSH encoding.
+
+    In DER a version comes first, then the secret octets, an algorithm before them,
+    or the many integers of an RSA or DSA key.  An encrypted key is an algorithm and
+    octets, and a key store a version 3 with two parts.  Certificates, public keys
+    and signatures are built otherwise and are no secrets.
+    """
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
         for _ in range(3):
@@ -80,8 +85,11 @@ def is_key(data: bytes) -> bool:
     outer = der_items(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
-    inner = der_items(outer[0][1])
-    return bool(inner) and len(inner) >= 2 and inner[0][0] in (0x02, 0x30)
+    items = der_items(outer[0][1]) or []
+    tags, first = bytes(tag for tag, _ in items), items[0][1] if items else b""
+    if first in (b"\0", b"\1"):
+        return tags.startswith((b"\x02\x04", b"\x02\x30\x04", b"\x02" * 6))
+    return tags == b"\x30\x04" and first[:1] == b"\x06" or tags == b"\x02\x30\x30" and first == b"\3"
 
 
 def is_armoured_key(body: str) -> bool:
