@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Rules that drop live readings.
@@ -38,17 +38,31 @@ def enforce(df: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return df.filter(cond)
 
 
-def monitor(df: DataFrame, rules: Mapping[str, str], name: str = "quality") -> DataFrame:
-    """Attach per-rule pass/fail counters as observed metrics; rows pass through.
+def monitor(df: DataFrame, rules: Mapping[str, str], observed: Observation | str) -> DataFrame:
+    """Count per rule how many rows pass and fail, while the rows pass through.
 
-    Works on batch and streaming frames; on a stream the counts show up in
-    each micro-batch's progress under ``name``.
+    The counts are in ``observed`` once the rows have been written.  On a stream,
+    give a name: each micro-batch's progress holds the counts under it.
     """
     metrics = []
     for rule_name, rule in rules.items():
         metrics.append(F.count_if(holds(rule)).alias(f"{rule_name}_passed"))
         metrics.append(F.count_if(~holds(rule)).alias(f"{rule_name}_failed"))
-    return df.observe(name, *metrics) if metrics else df
+    return df.observe(observed, *metrics)
+
+
+def observed_report(
+    spark: SparkSession,
+    counts: Mapping[str, int],
+    drop_rules: Mapping[str, str] = LIVE_DROP_RULES,
+    warn_rules: Mapping[str, str] = LIVE_WARN_RULES,
+) -> DataFrame:
+    """The counts that ``monitor`` took, as ``quality_report`` gives them."""
+    rows = [
+        (rule, counts[f"{rule}_passed"], counts[f"{rule}_failed"], action)
+        for rules, action in ((drop_rules, "drop"), (warn_rules, "warn")) for rule in rules
+    ]
+    return spark.createDataFrame(rows, "rule string, passed long, failed long, action string")
 
 
 def quality_report(

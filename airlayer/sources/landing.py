@@ -8,10 +8,13 @@ silver projects the fixed set of fields it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
+from airlayer.operators.joins import sized_broadcast
+from airlayer.operators.partitioning import spread
+
 # Text that starts with '{' and ends with '}', JSON white space allowed around it.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 _OBJECT_END = r"\}[ \t\r\n]*$"
@@ -36,25 +39,38 @@ def normalize_listing(df: DataFrame) -> DataFrame:
     )
 
 
+def rewritten_paths(listing: DataFrame, keep: str) -> DataFrame:
+    """The version to keep of each path that is listed more than once, and how many
+    copies of that version there are.  Only paths and times are read."""
+    pick = F.min if keep == "earliest" else F.max
+    return (
+        listing.select("path", "modification_time").repartition("path")
+        .groupBy("path", "modification_time").count()
+        .groupBy("path").agg(pick(F.struct("modification_time", "count")).alias("kept"), F.sum("count").alias("rows"))
+        .where("rows > 1")
+        .select(F.col("path").alias("_path"), F.col("kept.modification_time").alias("_time"), F.col("kept.count").alias("_copies"))
+    )
+
+
 def path_versions(listing: DataFrame, keep: str = "earliest") -> DataFrame:
     """One row per path: its earliest- or latest-modified version.
 
     The earliest version is what an exactly-once file ingest sees (a rewrite of
     an already ingested path is not read again); the latest is what a fresh
-    batch read of the folder sees.  One shuffle on ``path`` into the session's
-    shuffle partition count; the count is kept (not coalesced) because the
-    JSON parsing that follows costs far more than the bytes moved suggest.
+    batch read of the folder sees.  Rewrites are rare, so they are found first,
+    from paths and times, and then left out where the files are read: contents
+    are not shuffled.  Only a version listed in several copies is sent to one
+    place, to keep one of them.  A listing with fewer splits than cores is
+    dealt out, because parsing costs far more than moving it.
     """
-    order = F.col("modification_time")
-    order = order.asc() if keep == "earliest" else order.desc()
-    w = Window.partitionBy("path").orderBy(order)
-    parts = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        listing.repartition(parts, "path")
-        .withColumn("_version", F.row_number().over(w))
-        .filter(F.col("_version") == 1)
-        .drop("_version")
+    rewritten = sized_broadcast(rewritten_paths(listing, keep))
+    found = spread(listing, "path").join(rewritten, F.col("path").eqNullSafe(F.col("_path")), "left").where(
+        F.col("_copies").isNull() | F.col("modification_time").eqNullSafe(F.col("_time"))
     )
+    if rewritten.where("_copies > 1").isEmpty():
+        return found.select(*listing.columns)
+    single = F.coalesce(F.col("_copies"), F.lit(1)) == 1
+    return found.where(single).union(found.where(~single).dropDuplicates(["path"])).select(*listing.columns)
 
 
 def json_object(content: Column) -> Column:

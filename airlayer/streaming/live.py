@@ -9,10 +9,18 @@ rule-checks each new bronze batch and records the rule counts of the batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from airlayer.operators.quality import LIVE_DROP_RULES, LIVE_WARN_RULES, enforce, quality_report
+from airlayer.operators.joins import join_dimension
+from airlayer.operators.quality import (
+    LIVE_DROP_RULES,
+    LIVE_WARN_RULES,
+    enforce,
+    monitor,
+    observed_report,
+    quality_report,
+)
 from airlayer.functions.paths import partition_value
 from airlayer.sources.files import relative_path
 from airlayer.plans.gold import critical_alerts
@@ -89,36 +97,30 @@ def bronze_live_batch(spark: SparkSession, store: LayerStore):
     target, quarantine = store.table(BRONZE_LIVE), store.table(LIVE_QUARANTINE)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        corrupt = normalize_listing(batch).where(json_object(F.col("content")).isNull())
+        listing = normalize_listing(batch)
+        corrupt = listing.where(json_object(F.col("content")).isNull())
         write_batch(corrupt.select("path", "modification_time", "length"), quarantine, batch_id)
-        firsts = path_versions(normalize_listing(batch), "earliest").withColumn(
-            POLL_DAY, poll_day(F.col("path"))
-        ).persist()
-        try:
-            prior = earlier_batches(spark, target, batch_id)
-            if prior is not None:
-                days = [r[0] for r in firsts.select(POLL_DAY).distinct().collect()]
-                known = [d for d in days if d is not None]
-                scope = F.col(POLL_DAY).isin(*known) if known else F.lit(False)
-                if len(known) < len(days):
-                    scope = scope | F.col(POLL_DAY).isNull()
-                seen = prior.filter(scope).select(F.col("source_file").alias("path")).distinct()
-                new = firsts.join(seen, "path", "left_anti")
-            else:
-                new = firsts
-            docs = parse_documents(new)
-            rows = docs.select(
-                F.col("path").alias("source_file"),
-                F.col("modification_time").alias("landed_at"),
-                F.col("length"),
-                F.col("document"),
-                F.when(F.col("document").isNull(), F.col("content")).alias("corrupt_record"),
-                F.current_timestamp().alias("bronze_ingested_at"),
-                F.col(POLL_DAY),
-            )
-            write_batch(rows, target, batch_id, partition_by=(POLL_DAY,))
-        finally:
-            firsts.unpersist()
+        new = path_versions(listing, "earliest").withColumn(POLL_DAY, poll_day(F.col("path")))
+        prior = earlier_batches(spark, target, batch_id)
+        if prior is not None:
+            paths = listing.select("path", poll_day(F.col("path")).alias(POLL_DAY)).distinct()
+            days = [r[0] for r in paths.select(POLL_DAY).distinct().collect()]
+            known = [d for d in days if d is not None]
+            scope = F.col(POLL_DAY).isin(*known) if known else F.lit(False)
+            if len(known) < len(days):
+                scope = scope | F.col(POLL_DAY).isNull()
+            seen = prior.filter(scope).select(F.col("source_file").alias("path"))
+            new = join_dimension(new, paths.select("path").join(seen, "path", "left_semi"), "path", "left_anti")
+        rows = parse_documents(new).select(
+            F.col("path").alias("source_file"),
+            F.col("modification_time").alias("landed_at"),
+            F.col("length"),
+            F.col("document"),
+            F.when(F.col("document").isNull(), F.col("content")).alias("corrupt_record"),
+            F.current_timestamp().alias("bronze_ingested_at"),
+            F.col(POLL_DAY),
+        )
+        write_batch(rows, target, batch_id, partition_by=(POLL_DAY,))
 
     return run
 
@@ -129,18 +131,21 @@ def refresh_bronze_live(spark: SparkSession, arrivals: DataFrame, store: LayerSt
 
 
 def silver_live_batch(spark: SparkSession, store: LayerStore):
-    """foreachBatch body: silver rows and per-batch rule counts."""
+    """foreachBatch body: silver rows, and the batch's rule counts, taken while they
+    are written.  Only if an earlier attempt stopped between the two writes are
+    the readings counted by themselves."""
     target, quality = store.table(SILVER_LIVE), store.table(LIVE_QUALITY)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        bronze = batch.drop(BATCH_COLUMN, POLL_DAY).persist()
-        try:
-            readings = readings_from_bronze(bronze, extra=("landed_at",))
-            write_batch(quality_report(readings, LIVE_DROP_RULES, LIVE_WARN_RULES), quality, batch_id)
-            silver = enforce(readings, LIVE_DROP_RULES).select(*SILVER_LIVE_COLUMNS, "landed_at", "record_pos")
-            write_batch(silver, target, batch_id)
-        finally:
-            bronze.unpersist()
+        readings = readings_from_bronze(batch.drop(BATCH_COLUMN, POLL_DAY), extra=("landed_at",))
+        counts = Observation()
+        watched = monitor(readings, LIVE_DROP_RULES | LIVE_WARN_RULES, counts)
+        silver = enforce(watched, LIVE_DROP_RULES).select(*SILVER_LIVE_COLUMNS, "landed_at", "record_pos")
+        if write_batch(silver, target, batch_id):
+            report = observed_report(spark, counts.get)
+        else:
+            report = quality_report(readings)
+        write_batch(report, quality, batch_id)
 
     return run
 

@@ -69,8 +69,8 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame
     return df.filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write the output of one micro-batch exactly once.
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write the output of one micro-batch exactly once; tell whether this call wrote it.
 
     A batch replayed after its output was committed (``_SUCCESS`` present)
     writes nothing.  A batch whose earlier attempt died before committing
@@ -78,11 +78,12 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     """
     folder = f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     if _exists(df.sparkSession, f"{folder}/_SUCCESS"):
-        return
+        return False
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
+    return True
 
 
 SNAPSHOT_PREFIX = "version="
