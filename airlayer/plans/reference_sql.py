@@ -675,3 +675,38 @@ WHERE json_type(content, '$.records') = 'ARRAY' AND json_array_length(content, '
 BRONZE_STATIONS_SQL = """
 SELECT file_name, state, city, station_location, source_file, landed_at FROM station_registry
 """
+
+CITY_DAILY_REVISIONS_SQL = f"""
+WITH s AS (SELECT *, CAST(observation_time AS DATE) AS date, CAST(landed_at AS DATE) AS landed FROM {_LIVE_LANDED}),
+versions AS (SELECT DISTINCT state, city, date, landed AS published_on FROM s),
+figures AS (
+  SELECT v.state, v.city, v.date, v.published_on, avg(pollutant_avg) AS mean, max(pollutant_max) AS peak,
+         count(station) AS active_stations_count
+  FROM versions v JOIN s ON s.state IS NOT DISTINCT FROM v.state AND s.city IS NOT DISTINCT FROM v.city
+    AND s.date IS NOT DISTINCT FROM v.date AND s.landed <= v.published_on
+  GROUP BY ALL
+)
+SELECT state, city, date, published_on,
+       lead(published_on) OVER (PARTITION BY state, city, date ORDER BY published_on) AS replaced_on,
+       {round2('mean')} AS city_daily_avg, {round2('peak')} AS city_daily_max, active_stations_count
+FROM figures
+"""
+
+FEED_QUALITY_WATCH_SQL = f"""
+WITH r AS (SELECT *, CAST(landed_at AS DATE) AS landing_date FROM ({LIVE_READINGS_SQL})),
+counts AS (
+  SELECT 'valid_station' AS rule, landing_date, count(*) AS checked, count(*) FILTER (WHERE station IS NULL) AS failed
+  FROM r GROUP BY ALL
+  UNION ALL
+  SELECT 'valid_pollutant', landing_date, count(*), count(*) FILTER (WHERE pollutant_id IS NULL) FROM r GROUP BY ALL
+  UNION ALL
+  SELECT 'valid_coordinates', landing_date, count(*), count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL)
+  FROM r GROUP BY ALL
+),
+shares AS (SELECT *, failed / checked AS failed_share FROM counts)
+SELECT d.rule, d.landing_date, d.checked, d.failed, d.failed_share, avg(h.failed_share) AS usual_share,
+       count(h.rule) >= 7 AND d.failed_share > avg(h.failed_share) + 3 * stddev_pop(h.failed_share) + 0.000001 AS is_unusual
+FROM shares d LEFT JOIN shares h
+  ON h.rule = d.rule AND h.landing_date BETWEEN d.landing_date - 28 AND d.landing_date - 1
+GROUP BY d.rule, d.landing_date, d.checked, d.failed, d.failed_share
+"""
