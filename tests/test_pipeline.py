@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from airlayer.plans.conformed import conformed_station_readings
 from airlayer.streaming import archive as arch
 from airlayer.streaming import live
+from airlayer.streaming.facts import CLEAN_FACTS, refresh_clean_facts
 from airlayer.streaming.pipeline import (
     Arrivals,
     layer_profiles,
@@ -56,6 +58,11 @@ def test_refresh_all_layers_twice(spark, tmp_path):
     corrupt = read_layer_table(spark, store, "corrupt_landing_files").collect()
     assert [r["path"][-20:] for r in corrupt] == ["0901_133000_n00.json"]
 
+    want = sorted(conformed_station_readings(spark, folder).collect(), key=str)
+    for _ in range(2):
+        refresh_clean_facts(spark, store)
+        assert sorted(spark.table(store.named(CLEAN_FACTS)).drop("observation_date").collect(), key=str) == want
+
 
 def files_by_day(spark, table: str, day: str) -> dict:
     rows = spark.table(table).selectExpr(day, "_metadata.file_path").distinct().collect()
