@@ -161,15 +161,6 @@ def batch_flatten_preview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def strict_cast_measures(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver live rows typed with strict casts: the job fails on non-number text.
-
-    Meant for feeds that promise clean numbers; on the raw feed, which carries
-    ``NA`` and empty values, running it fails with ``not a number``.
-    """
-    return silver_from_bronze(bronze_live(spark, folder), strict=True)
-
-
 __all__ = [
     "RECORD_FIELDS",
     "SILVER_LIVE_COLUMNS",
@@ -179,5 +170,4 @@ __all__ = [
     "silver_from_bronze",
     "silver_live",
     "silver_live_quality_report",
-    "strict_cast_measures",
 ]

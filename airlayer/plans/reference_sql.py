@@ -710,3 +710,11 @@ FROM shares d LEFT JOIN shares h
   ON h.rule = d.rule AND h.landing_date BETWEEN d.landing_date - 28 AND d.landing_date - 1
 GROUP BY d.rule, d.landing_date, d.checked, d.failed, d.failed_share
 """
+
+STRICT_CAST_MEASURES_SQL = f"""
+SELECT column_name, bad_text, count(*) AS reading_count, count(DISTINCT path) AS file_count
+FROM (UNPIVOT (SELECT path, latitude, longitude, min_value, max_value, avg_value FROM ({LIVE_FLAT_SQL}))
+      ON latitude, longitude, min_value, max_value, avg_value INTO NAME column_name VALUE bad_text)
+WHERE {_number('bad_text')} IS NULL
+GROUP BY ALL
+"""
