@@ -19,9 +19,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlayer.operators.lineage import cut_lineage
+from airlayer.plans import series
 from airlayer.plans.aqi import FILL_VALUE
 from airlayer.plans.archive import SILVER_MEASURES, silver_archive
-from airlayer.plans.series import hourly_series
 
 STATION_KEY = ("state", "city", "station")
 SEED = 11
@@ -32,12 +32,7 @@ _NAMES = {m: f"p{i}" for i, m in enumerate(SILVER_MEASURES)}
 
 def station_hours(hourly: DataFrame) -> DataFrame:
     """One row per station and hour with a column per measure (null when missing)."""
-    wide = (
-        hourly.groupBy(*STATION_KEY, "observation_time")
-        .pivot("pollutant_id", list(SILVER_MEASURES))
-        .agg(F.first("value"))
-    )
-    return wide.select(
+    return series.station_hours(hourly, SILVER_MEASURES).select(
         *STATION_KEY, "observation_time", *[F.col(f"`{m}`").alias(_NAMES[m]) for m in SILVER_MEASURES]
     )
 
@@ -109,5 +104,5 @@ def archive_gap_imputation(spark: SparkSession, folder: str) -> DataFrame:
     # materialised once in the shared checkpoint folder.
     # Fill values are gaps, too.
     measured = silver_archive(spark, folder).where(F.col("pollutant_avg") != FILL_VALUE)
-    featured = cut_lineage(with_features(station_hours(hourly_series(measured))))
+    featured = cut_lineage(with_features(station_hours(series.hourly_series(measured))))
     return impute(featured)

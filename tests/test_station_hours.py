@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from airlayer.plans import series
+from airlayer.plans import imputation, series
 from airlayer.plans.archive import SILVER_MEASURES
 
 FIRST, SECOND = sorted(SILVER_MEASURES)[:2]
@@ -29,3 +29,11 @@ def test_correlation_groups_hours_then_cities(hourly, capsys):
     (row,) = found.collect()
     assert (row["pollutant_a"], row["pollutant_b"], row["pair_count"]) == (FIRST, SECOND, 35)
     assert row["correlation"] == pytest.approx(-1)
+
+
+def test_imputation_input_is_grouped_once(hourly, capsys):
+    wide = imputation.station_hours(hourly)
+    wide.explain()
+    assert capsys.readouterr().out.count("HashAggregate") == 2
+    assert wide.count() == 40
+    assert sum(r[4:].count(None) for r in wide.collect()) == 40 * 3 + 5
