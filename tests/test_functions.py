@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from airlayer.functions import (
     poll_time_from_name,
     round_half_up,
 )
+from airlayer.functions.names import fold_name
 
 
 def _one_col(spark, values, fn, type_="string"):
@@ -81,3 +83,12 @@ def test_strict_double_fails_on_text(spark):
     assert _one_col(spark, [" 12 ", "1e2", None], strict_double) == [12.0, 100.0, None]
     with pytest.raises(Exception, match="not a number"):
         _one_col(spark, ["12", "NA"], strict_double)
+
+
+def test_fold_name_trims_all_white_space_without_a_pattern(spark):
+    spaces = [c for c in map(chr, range(0xD800)) if re.match(r"\s", c) and not "\x1c" <= c <= "\x1f"]
+    assert len(spaces) == 25
+    assert _one_col(spark, [f"{c}{c}Old Town{c}" for c in spaces], fold_name) == ["old town"] * 25
+    assert _one_col(spark, ["", " ", None, "\x1cA"], fold_name) == ["", "", None, "\x1ca"]
+    # A pattern would be searched for in every name of every reading.
+    assert "regexp" not in str(fold_name(F.col("x")))
