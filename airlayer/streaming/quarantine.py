@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlayer.functions.times import ARCHIVE_TIME_FORMAT, format_regex
+from airlayer.functions.times import ARCHIVE_TIME_FORMAT, parse_time
 from airlayer.operators.joins import join_dimension
 from airlayer.operators.partitioning import spread
 from airlayer.sources.archive import FROM_DATE, archive_headers, header_names, split_cells
@@ -28,9 +28,7 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
     ).withColumn("cells", split_cells("line"))
     joined = join_dimension(body, headers, "file_path")
     cell = F.when(F.col("from_pos") > 0, F.try_element_at("cells", F.col("from_pos")))
-    valid_time = cell.rlike(format_regex(ARCHIVE_TIME_FORMAT)) & F.try_to_timestamp(
-        cell, F.lit(ARCHIVE_TIME_FORMAT)
-    ).isNotNull()
+    valid_time = parse_time(cell, ARCHIVE_TIME_FORMAT).isNotNull()
     reason = F.when(F.size("cells") != F.col("width"), F.lit("cell_count")).when(
         ~F.coalesce(valid_time, F.lit(False)), F.lit("bad_time")
     )
