@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlayer.functions.numbers import parse_measure
+from airlayer.functions.times import ARCHIVE_TIME_FORMAT, parse_time
 from airlayer.operators.joins import join_dimension
 from airlayer.sources.files import numbered_lines, quoted_cells
 from airlayer.streaming.catalog import add_columns, create_table, show_new_files
@@ -44,8 +45,7 @@ def typed(cell: Column, type_: str) -> Column:
     if type_ == "double":
         return parse_measure(text)
     if type_ == "timestamp":
-        shaped = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
-        return F.when(shaped, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+        return parse_time(text, ARCHIVE_TIME_FORMAT)
     return cell
 
 
