@@ -51,33 +51,32 @@ def series_faults(fact: DataFrame) -> DataFrame:
             & ~F.isnan(level)
             & (level > F.lit(SENTINEL_LEVEL))
         )
+        .repartition(*SERIES_KEY)
         .groupBy(*SERIES_KEY, "observation_time")
         .agg(F.avg("pollutant_avg").alias("value"))
     )
-    order = Window.partitionBy(*SERIES_KEY).orderBy("observation_time")
-    trailing = (
-        Window.partitionBy(*SERIES_KEY)
-        .orderBy(F.unix_micros("observation_time"))
-        .rangeBetween(-(24 * _HOUR_US), -1)
-    )
-    timed = hourly.withColumn("_hour", F.floor(F.unix_micros("observation_time") / _HOUR_US))
-    continues = (F.col("value") == F.lag("value").over(order)) & (F.col("_hour") - F.lag("_hour").over(order) <= 1)
+    # Readings are moved once and sorted once: every window is over a series in this order.
+    series = Window.partitionBy(*SERIES_KEY).orderBy("_time")
+    trailing = series.rangeBetween(-(24 * _HOUR_US), -1)
+    ahead = series.rangeBetween(0, STUCK_HOURS * _HOUR_US - 1)
+
+    timed = hourly.withColumn("_time", F.unix_micros("observation_time"))
+    hour = F.floor(F.col("_time") / _HOUR_US)
+    continues = (F.col("value") == F.lag("value").over(series)) & (hour - F.lag(hour).over(series) <= 1)
     marked = timed.select(
         *SERIES_KEY,
         "observation_time",
         "value",
-        "_hour",
-        F.when(continues, 0).otherwise(1).alias("_starts"),
+        "_time",
+        F.when(continues, None).otherwise(F.col("_time")).alias("_start"),
         F.avg("value").over(trailing).alias("_mean"),
         F.stddev_samp("value").over(trailing).alias("_sd"),
         F.count("value").over(trailing).alias("_m"),
     )
-    # Runs lie within a series, so this window needs no further shuffle.
-    run = Window.partitionBy(*SERIES_KEY, "_run")
-    scored = marked.withColumn("_run", F.sum("_starts").over(order)).withColumn(
-        "_hours", F.max("_hour").over(run) - F.min("_hour").over(run) + 1
-    )
-    stuck = F.col("_hours") >= STUCK_HOURS
+    scored = marked.withColumn("_start", F.last("_start", ignorenulls=True).over(series))
+    # No hour is missing in a run, so a long one is seen to be long within these hours after each reading.
+    is_long = hour - F.floor(F.col("_start") / _HOUR_US) + 1 >= STUCK_HOURS
+    stuck = F.min(F.when(is_long, F.col("_start"))).over(ahead) == F.col("_start")
     spike = (
         (F.col("_m") >= SPIKE_MIN_POINTS)
         & (F.col("_sd") > 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from airlayer.plans.faults import sensor_faults
+from airlayer.plans.faults import sensor_faults, series_faults
 
 START = dt.datetime(2026, 1, 1)
 
@@ -42,3 +42,13 @@ def test_spike_against_the_day_before(spark):
 def test_fill_values_and_swapped_bounds(spark):
     assert found_faults(spark, {0: -999.0}) == {0: "sentinel"}
     assert found_faults(spark, {0: 5.0}, low=9.0, high=1.0) == {0: "min_above_max"}
+
+
+def test_a_series_is_moved_once_and_sorted_once(spark):
+    fact = spark.createDataFrame(
+        [("S", "C", "Alpha", "CO", START, 7.0)],
+        "state string, city string, station string, pollutant_id string, observation_time timestamp, pollutant_avg double",
+    )
+    plan = series_faults(fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count(" Sort [") == 1
