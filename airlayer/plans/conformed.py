@@ -30,9 +30,9 @@ def conform(readings: DataFrame) -> DataFrame:
     level = F.col("pollutant_avg")
     known = rows.where(F.col("observation_time").isNotNull() & level.isNotNull() & ~F.isnan(level) & (level != FILL_VALUE))
     key = (*STATION, "pollutant_id", "observation_time")
-    # Repeats collapse before the rows of one reading meet.
+    # All rows of one reading are brought together once, for both steps.
     facts = (
-        known.groupBy(*key, "pollutant_avg").agg(F.count("*").alias("n"))
+        known.repartition(*key).groupBy(*key, "pollutant_avg").agg(F.count("*").alias("n"))
         .groupBy(*key).agg(F.avg("pollutant_avg").alias("pollutant_avg"), F.sum("n").alias("reading_count"))
     )
     places = geography_dimension(rows).select(*[F.col(c).alias(f"_{c}") for c in STATION], "latitude", "longitude")

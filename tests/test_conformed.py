@@ -17,6 +17,12 @@ READING = (
 )
 
 
+def test_rows_of_one_reading_are_brought_together_once(spark):
+    rows = spark.createDataFrame([("S", "C", "Alpha", None, None, "CO", dt.datetime(2026, 1, 5, 10), 2.0)], READING)
+    plan = conformed.conform(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_variants_repeats_and_fill_values_are_resolved(spark):
     t = dt.datetime(2026, 1, 5, 10)
     rows = [
