@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from airlayer.operators.quality import LIVE_DROP_RULES, LIVE_WARN_RULES, observed_report
 from airlayer.plans import live as plans
 from airlayer.plans import reference_sql as ref
 from airlayer.sources.landing import path_versions
@@ -130,3 +131,12 @@ def test_contents_are_not_shuffled_to_leave_out_rewrites(spark, tmp_path):
     assert latest["p3"] == "new text" and len(latest) == 200
     copied = path_versions(listing.union(listing.where("path = 'p5'")))
     assert copied.count() == 200
+
+
+def test_taken_rule_counts_need_no_python_tasks(spark):
+    counts = {f"{rule}_{end}": 1 for rule in (*LIVE_DROP_RULES, *LIVE_WARN_RULES) for end in ("passed", "failed")}
+    report = observed_report(spark, counts)
+    assert "ExistingRDD" not in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, report.collect())) == [
+        ("valid_coordinates", 1, 1, "warn"), ("valid_pollutant", 1, 1, "drop"), ("valid_station", 1, 1, "drop"),
+    ]
